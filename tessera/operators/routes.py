@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.stats import position_rank
-from tessera.operators.profiles import profile_entity
+from tessera.operators.profiles import decimal_lit, money, profile_entity
 
 # Per-mode base (cost in USD, reliability score, carbon in kg); other modes use Road.
 MODE_BASES = (("Flight", 240.0, 72.0, 180.0), ("Train", 65.0, 84.0, 28.0), ("Bus", 45.0, 68.0, 35.0),
@@ -35,23 +35,24 @@ def enrich_routes(edges: DataFrame, bases=MODE_BASES) -> DataFrame:
     """Attach modelled cost, reliability and carbon (half-even to 1 decimal).
 
     ``cost = base + 9.5 h``; ``reliability = clip(base - 1.2 h, 35, 98)``;
-    ``carbon = base + 6 h`` with ``h`` the duration (missing counts 0).
+    ``carbon = base + 6 h`` with ``h`` the duration (missing counts 0).  The
+    arithmetic runs in decimals, so a value such as 259.95 is an exact tie.
     """
     table = {m: (c, r, k) for m, c, r, k in bases}
 
     def base(i):
-        expr = F.lit(table[FALLBACK_MODE][i])
+        expr = decimal_lit(table[FALLBACK_MODE][i])
         for mode, vals in table.items():
-            expr = F.when(F.col("mode") == F.lit(mode), F.lit(vals[i])).otherwise(expr)
+            expr = F.when(F.col("mode") == F.lit(mode), decimal_lit(vals[i])).otherwise(expr)
         return expr
 
-    h = F.coalesce(F.col("duration_hrs"), F.lit(0.0))
-    rel = base(1) - F.lit(1.2) * h
-    rel = F.when(rel < 35, F.lit(35.0)).when(rel > 98, F.lit(98.0)).otherwise(rel)
+    h = money(F.coalesce(F.col("duration_hrs"), F.lit(0.0)))
+    rel = base(1) - decimal_lit(1.2) * h
+    rel = F.when(rel < 35, decimal_lit(35)).when(rel > 98, decimal_lit(98)).otherwise(rel)
     return edges.withColumns({
-        "cost": F.bround(base(0) + F.lit(9.5) * h, 1),
-        "reliability": F.bround(rel, 1),
-        "carbon": F.bround(base(2) + F.lit(6.0) * h, 1),
+        "cost": F.bround(base(0) + decimal_lit(9.5) * h, 1).cast("double"),
+        "reliability": F.bround(rel, 1).cast("double"),
+        "carbon": F.bround(base(2) + decimal_lit(6) * h, 1).cast("double"),
     })
 
 

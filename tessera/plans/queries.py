@@ -34,7 +34,7 @@ DASHBOARD_WEIGHTS = {"pillar_health": 1.0, "pillar_economy": 1.0, "pillar_educat
 
 
 def _stages(spark: SparkSession, root: str) -> PanelStages:
-    return PanelStages(spark, root)
+    return PanelStages.shared(spark, root)
 
 
 def _root_key(root: str) -> str:

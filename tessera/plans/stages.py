@@ -1,14 +1,16 @@
-"""The indicator-panel pipeline as lazily built, reusable stages.
+"""The indicator-panel pipeline as reusable stages.
 
 ``PanelStages(spark, root)`` reads the landed tables under ``root`` and exposes
 each stage (validated sources, raw panel, filled panel, features, scores) as a
-DataFrame built on first use.  Nothing is computed until an action runs, so a
-query that needs only the scores plans ingest -> panel -> fill -> index as one
-Spark job graph and Catalyst prunes every column it does not need.
+DataFrame built on first use.  Stage boundaries (validated observations, raw
+and filled panel, scores) are checkpointed into the shared checkpoint folder:
+that cuts lineage, so a lost executor costs one stage rather than the whole
+chain, and later queries of the session start from the materialised stage.
 """
 
 from __future__ import annotations
 
+import posixpath
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +20,43 @@ from tessera.operators import features as feat
 from tessera.operators import fill, index, panel
 from tessera.sources import ingest, workbooks
 from tessera.session import cut_lineage
-from tessera.sources.tables import read_source
+from tessera.sources.tables import fingerprint, read_source
 from tessera.spec import (
     IndexSpec, PanelSpec, SNAPSHOT_MEASURES, VINTAGE_MEASURES,
 )
 
 
+PANEL_SOURCES = ("indicator_records", "gho_facts", "entity_registry", "workbook_cells",
+                 "entity_aliases", "indicator_catalog")
+
+
 class PanelStages:
     """Stage DataFrames of the indicator panel over the landed tables in ``root``."""
 
+    _sessions: dict = {}
+
     def __init__(self, spark: SparkSession, root: str, spec: PanelSpec | None = None):
         self.spark = spark
         self.root = root
         self.spec = spec or PanelSpec()
 
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str) -> "PanelStages":
+        """The session's stages for ``root``, rebuilt when any source file changes.
+
+        The filled panel and the scores are checkpointed in the shared checkpoint
+        folder, so queries of one session over the same landed tables reuse them
+        (as a dashboard reuses its cached loads) instead of recomputing ingest.
+        """
+        paths = [posixpath.join(root, f"{name}.parquet") for name in PANEL_SOURCES]
+        key = (id(spark), root.rstrip("/"), fingerprint(spark, paths),
+               spark.sparkContext.getCheckpointDir())
+        stages = cls._sessions.get(key)
+        if stages is None:
+            cls._sessions = {k: v for k, v in cls._sessions.items() if k[0] == id(spark)}
+            stages = cls._sessions[key] = cls(spark, root)
+        return stages
+
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
 
@@ -52,20 +77,25 @@ class PanelStages:
 
     @cached_property
     def paged(self) -> ingest.Validated:
-        return ingest.validate_indicator_records(self.table("indicator_records"), self.entities,
-                                                 self.catalog)
+        """Validated paged records (kept rows checkpointed) and their rejects."""
+        v = ingest.validate_indicator_records(self.table("indicator_records"), self.entities,
+                                              self.catalog)
+        return ingest.Validated(cut_lineage(v.kept), v.rejected)
 
     @cached_property
     def odata(self) -> ingest.Validated:
-        return ingest.validate_gho_facts(self.table("gho_facts"), self.entities, self.catalog)
+        v = ingest.validate_gho_facts(self.table("gho_facts"), self.entities, self.catalog)
+        return ingest.Validated(cut_lineage(v.kept), v.rejected)
 
     @cached_property
     def vintage(self) -> DataFrame:
-        return workbooks.vintage_scores(self.table("workbook_cells"), self.table("entity_aliases"))
+        return cut_lineage(workbooks.vintage_scores(self.table("workbook_cells"),
+                                                    self.table("entity_aliases")))
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return workbooks.snapshot_scores(self.table("workbook_cells"), self.table("entity_aliases"))
+        return cut_lineage(workbooks.snapshot_scores(self.table("workbook_cells"),
+                                                     self.table("entity_aliases")))
 
     # -- panel -----------------------------------------------------------------
     @cached_property
@@ -81,7 +111,7 @@ class PanelStages:
 
     @cached_property
     def panel_raw(self) -> DataFrame:
-        return panel.build_panel(self.observations, self.paged.kept, self.spec)
+        return cut_lineage(panel.build_panel(self.observations, self.paged.kept, self.spec))
 
     @cached_property
     def panel_filled(self) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Each source is validated in one pass: every row gets the first reason it
 fails (or none), kept rows become observations and the rest go to a
-quarantine table with their reason.  Dimension lookups (registry, catalog)
-are broadcast only when a row count proves them small; otherwise Spark
-shuffles both sides and adaptive execution splits skewed keys.
+quarantine table with their reason.  The catalog is a fixed, small table and
+is broadcast explicitly.  The entity registry grows with the data, so its
+join carries no hint: Spark broadcasts it only while its measured size stays
+under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks
+at run time), and otherwise shuffles both sides and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -52,10 +54,12 @@ def registry_entities(registry: DataFrame) -> DataFrame:
 
 
 def catalog_columns(catalog: DataFrame, source: str) -> DataFrame:
-    """``indicator_code -> indicator`` (panel column name) for one source kind."""
+    """``indicator_code -> indicator`` (panel column name) for one source kind.
+
+    Catalog codes are unique, so this is a plain projection.
+    """
     return (catalog.where(F.col("source") == source)
-            .select("indicator_code", F.col("column_name").alias("indicator"))
-            .dropDuplicates(["indicator_code"]))
+            .select("indicator_code", F.col("column_name").alias("indicator")))
 
 
 def _first_failure(checks: list[tuple[str, object]]):
@@ -72,29 +76,30 @@ def validate_indicator_records(records: DataFrame, entities: DataFrame,
 
     Kept when the trimmed code (case kept) is a registry entity, ``date`` is an
     all-digit year in range, the value is neither null nor NaN and the code is a
-    paged catalog indicator.  Repeated landings of one record (same ``record_id``)
-    count once; distinct records for the same key all stay.
+    paged catalog indicator.  Repeated landings of one record (same ``record_id``,
+    identical rows) count once, via a hash aggregate on the kept columns;
+    distinct records for the same key all stay.
     """
-    ents = bounded_broadcast(entities.select(F.col("entity").alias("_ent")).distinct())
+    ents = entities.select(F.col("entity").alias("_ent"))
     cat = F.broadcast(catalog_columns(catalog, "paged"))
     code = F.trim(F.col("countryiso3code"))
     year = digits_year(F.col("date"))
     value = nan_to_null(F.col("value"))
     joined = (records
-              .withColumn("_code", code)
+              .withColumns({"_code": code, "_year": year, "_value": value})
               .join(ents, F.col("_code") == F.col("_ent"), "left")
               .join(cat, "indicator_code", "left"))
     reason = _first_failure([
         ("unknown_entity", F.col("_ent").isNotNull()),
-        ("bad_year", year.between(first_year, last_year)),
-        ("missing_value", value.isNotNull()),
+        ("bad_year", F.col("_year").between(first_year, last_year)),
+        ("missing_value", F.col("_value").isNotNull()),
         ("unknown_indicator", F.col("indicator").isNotNull()),
     ])
     flagged = joined.withColumn("reason", reason)
     kept = (flagged.where(F.col("reason").isNull())
             .select("record_id", F.col("_code").alias("entity"), "indicator",
-                    year.alias("year"), value.alias("value"), "fetched_at")
-            .dropDuplicates(["record_id"]))
+                    F.col("_year").alias("year"), F.col("_value").alias("value"), "fetched_at")
+            .distinct())
     rejected = flagged.where(F.col("reason").isNotNull()).select(*records.columns, "reason")
     return Validated(kept, rejected)
 
@@ -107,7 +112,7 @@ def validate_gho_facts(facts: DataFrame, entities: DataFrame, catalog: DataFrame
     entity, the year is in range, the value is neither null nor NaN and the code
     is an OData catalog indicator.  Breakdowns (``dim1``) all stay.
     """
-    ents = bounded_broadcast(entities.select(F.col("entity").alias("_ent")).distinct())
+    ents = entities.select(F.col("entity").alias("_ent"))
     cat = F.broadcast(catalog_columns(catalog, "odata"))
     value = nan_to_null(F.col("numeric_value"))
     joined = (facts

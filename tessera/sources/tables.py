@@ -93,6 +93,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def fingerprint(spark: SparkSession, paths) -> tuple:
+    """(path, total bytes, latest modification time) per path: changes when a source changes."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        if not fs.exists(jpath):
+            out.append((path, -1, -1))
+            continue
+        summary = fs.getContentSummary(jpath)
+        latest = max((st.getModificationTime() for st in fs.listStatus(jpath)), default=0)
+        out.append((path, summary.getLength(), latest))
+    return tuple(out)
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed table ``name`` (``<root>/<name>.parquet``) with its declared schema."""
     return read_table(spark, posixpath.join(root, f"{name}.parquet"), SCHEMAS[name])

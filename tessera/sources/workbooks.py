@@ -2,26 +2,32 @@
 
 Workbooks arrive as a cell table ``(file, sheet, row, col, text)`` (see
 ``read_workbook_cells`` for turning ``.xlsx`` files into that table on the
-executors).  Everything after that is grouped aggregation keyed by file: the
-header row, the column holding each role, and a pivot of data rows by role.
-No workbook is ever opened on the driver.
+executors).  Everything after that is keyed by file: windows over the file
+find the sheet, the header row and the column holding each role, and a
+grouped pivot turns data rows into records.  No workbook is ever opened on
+the driver.
 """
 
 from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_entity_code, parse_decimal
-from tessera.sources.ingest import bounded_broadcast
 from tessera.spec import SNAPSHOT_YEAR, VINTAGE_FALLBACK_YEAR
 
+# Python kernels of this module run on executors: ship its code with the
+# tasks rather than requiring the library to be installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Upper-cased header names that mark the entity code column of each workbook kind.
 VINTAGE_CODE_HEADERS = ("ISO3", "ISO", "CODE", "ISO CODE", "COUNTRY CODE")
 SNAPSHOT_CODE_HEADERS = ("ISO", "ISO3", "CODE", "ISO CODE", "ISOCODE")
@@ -33,10 +39,13 @@ def coerce_cells(cells: DataFrame) -> DataFrame:
 
 
 def _resolve_entity(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Entity from the code cell if it is well formed, else the exact alias of the name."""
+    """Entity from the code cell if it is well formed, else the exact alias of the name.
+
+    The alias table is a fixed, small lookup, so it is broadcast.
+    """
     code = F.upper(F.trim(F.col("code_text")))
-    lookup = bounded_broadcast(aliases.select(F.col("alias").alias("_alias"),
-                                              F.col("code").alias("_alias_code")))
+    lookup = F.broadcast(aliases.select(F.col("alias").alias("_alias"),
+                                        F.col("code").alias("_alias_code")))
     return (rows.join(lookup, F.trim(F.col("country_text")) == F.col("_alias"), "left")
             .withColumn("entity", F.when(is_entity_code(code), code)
                         .otherwise(F.col("_alias_code")))
@@ -50,12 +59,22 @@ def _first_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFra
                                                                     for v in values])
 
 
-def _role_cells(cells: DataFrame, roles: DataFrame, role_cols: list[str]) -> DataFrame:
-    """Pivot data cells into one row per (file, row) with the text of each role column."""
-    joined = cells.join(roles, "file").where(F.col("row") > F.col("header_row"))
+def _pivot_roles(body: DataFrame, role_cols: list[str], extra=()) -> DataFrame:
+    """One row per (file, row) below the header with the text of each role column.
+
+    ``body`` is already partitioned by file (its role columns come from windows
+    over the file), so grouping by (file, row) needs no further shuffle.
+    """
+    data = body.where(F.col("row") > F.col("header_row"))
     aggs = [F.max(F.when(F.col("col") == F.col(r), F.col("text"))).alias(f"{r[:-4]}_text")
             for r in role_cols]
-    return joined.groupBy("file", "row").agg(*aggs)
+    aggs += [F.any_value(c).alias(c) for c in extra]
+    return data.groupBy("file", "row").agg(*aggs)
+
+
+def _header_role(cond, header_row="header_row"):
+    """Leftmost column of the file's header row whose header text meets ``cond``."""
+    return F.min(F.when((F.col("row") == F.col(header_row)) & cond, F.col("col")))
 
 
 def vintage_scores(cells: DataFrame, aliases: DataFrame,
@@ -67,29 +86,32 @@ def vintage_scores(cells: DataFrame, aliases: DataFrame,
     Per file: the first sheet (by name) whose upper-cased name contains the hint;
     the header row is the first row with a cell containing ``country`` (else row 4);
     the value column is the greatest all-digit year header in 2000..2030, which
-    gives the year, else the first header containing ``hdi`` (year 2022).
+    gives the year, else the first header containing ``hdi`` (year 2022).  Sheet,
+    header row and column roles are windows over the file, so a workbook is
+    shuffled once however many roles it has.
     """
+    wf = Window.partitionBy("file")
     files = cells.where(F.col("file").startswith(file_prefix))
-    sheets = (files.where(F.upper("sheet").contains(sheet_hint.upper()))
-              .groupBy("file").agg(F.min("sheet").alias("sheet")))
-    body = files.join(sheets, ["file", "sheet"], "left_semi")
-    header_rows = (body.groupBy("file").agg(
-        F.coalesce(F.min(F.when(F.lower("text").contains(header_token), F.col("row"))),
-                   F.lit(default_header_row)).alias("header_row")))
+    sheet = F.min(F.when(F.upper("sheet").contains(sheet_hint.upper()), F.col("sheet"))).over(wf)
+    body = files.withColumn("_sheet", sheet).where(F.col("sheet") == F.col("_sheet"))
+    header = F.coalesce(F.min(F.when(F.lower("text").contains(header_token), F.col("row"))).over(wf),
+                        F.lit(default_header_row))
+    body = body.withColumn("header_row", header)
     name = F.trim(F.col("text"))
     digits = F.when(name.rlike(r"^[0-9]+\z"), name.try_cast("int"))
-    year_hdr = F.when(digits.between(2000, 2030), F.struct(digits.alias("y"), (-F.col("col")).alias("neg_col")))
-    roles = (body.join(header_rows, "file").where(F.col("row") == F.col("header_row"))
-             .groupBy("file", "header_row").agg(
-                 F.min(F.when(F.lower(name).contains("country"), F.col("col"))).alias("country_col"),
-                 F.min(F.when(F.upper(name).isin(*VINTAGE_CODE_HEADERS), F.col("col"))).alias("code_col"),
-                 F.max(year_hdr).alias("_yh"),
-                 F.min(F.when(F.lower(name).contains("hdi"), F.col("col"))).alias("_hdi_col"))
-             .select("file", "header_row", "country_col", "code_col",
-                     F.coalesce(-F.col("_yh.neg_col"), F.col("_hdi_col")).alias("value_col"),
-                     F.coalesce(F.col("_yh.y"), F.lit(fallback_year)).alias("year")))
-    data = _role_cells(body, roles, ["country_col", "code_col", "value_col"])
-    data = data.join(roles.select("file", "year"), "file")
+    at_header = F.col("row") == F.col("header_row")
+    year_hdr = F.when(at_header & digits.between(2000, 2030),
+                      F.struct(digits.alias("y"), (-F.col("col")).alias("neg_col")))
+    body = body.withColumns({
+        "country_col": _header_role(F.lower(name).contains("country")).over(wf),
+        "code_col": _header_role(F.upper(name).isin(*VINTAGE_CODE_HEADERS)).over(wf),
+        "_yh": F.max(year_hdr).over(wf),
+        "_hdi_col": _header_role(F.lower(name).contains("hdi")).over(wf),
+    }).withColumns({
+        "value_col": F.coalesce(-F.col("_yh.neg_col"), F.col("_hdi_col")),
+        "year": F.coalesce(F.col("_yh.y"), F.lit(fallback_year)),
+    })
+    data = _pivot_roles(body, ["country_col", "code_col", "value_col"], extra=("year",))
     resolved = _resolve_entity(data, aliases).withColumn("hdi_score", parse_decimal(F.col("value_text")))
     return _first_per_key(resolved, ["entity", "year"], ["hdi_score"]).select(
         "entity", F.col("year").cast("int").alias("year"), "hdi_score")
@@ -111,11 +133,11 @@ def snapshot_scores(cells: DataFrame, aliases: DataFrame,
     Per file: the single data sheet (the first by name), header in row 0; each
     role is the leftmost header matching it.
     """
+    wf = Window.partitionBy("file")
     files = cells.where(F.col("file").startswith(file_prefix))
-    sheets = files.groupBy("file").agg(F.min("sheet").alias("sheet"))
-    body = files.join(sheets, ["file", "sheet"], "left_semi")
-    name = F.trim(F.col("text"))
-    low = F.lower(name)
+    body = (files.withColumn("_sheet", F.min("sheet").over(wf)).where(F.col("sheet") == F.col("_sheet"))
+            .withColumn("header_row", F.lit(0)))
+    low = F.lower(F.trim(F.col("text")))
 
     def contains_all(tokens):
         cond = F.lit(True)
@@ -123,19 +145,13 @@ def snapshot_scores(cells: DataFrame, aliases: DataFrame,
             cond = cond & low.contains(t)
         return cond
 
-    role_aggs = [
-        F.min(F.when(F.upper(name).isin(*SNAPSHOT_CODE_HEADERS), F.col("col"))).alias("code_col"),
-        F.min(F.when(low.contains("country"), F.col("col"))).alias("country_col"),
-    ] + [F.min(F.when(contains_all(tokens), F.col("col"))).alias(f"{out}_col")
-         for out, tokens in SNAPSHOT_SCORES]
-    roles = (body.where(F.col("row") == 0).groupBy("file").agg(*role_aggs)
-             .withColumn("header_row", F.lit(0)))
-    role_cols = ["code_col", "country_col"] + [f"{out}_col" for out, _ in SNAPSHOT_SCORES]
-    data = _role_cells(body, roles, role_cols)
+    roles = {"code_col": _header_role(F.upper(F.trim(F.col("text"))).isin(*SNAPSHOT_CODE_HEADERS)).over(wf),
+             "country_col": _header_role(low.contains("country")).over(wf)}
+    roles.update({f"{out}_col": _header_role(contains_all(tokens)).over(wf) for out, tokens in SNAPSHOT_SCORES})
+    data = _pivot_roles(body.withColumns(roles), list(roles))
     resolved = _resolve_entity(data, aliases)
-    for out, _ in SNAPSHOT_SCORES:
-        resolved = resolved.withColumn(out, parse_decimal(F.col(f"{out}_text")))
     scores = [out for out, _ in SNAPSHOT_SCORES]
+    resolved = resolved.withColumns({out: parse_decimal(F.col(f"{out}_text")) for out in scores})
     return (_first_per_key(resolved, ["entity"], scores)
             .select("entity", F.lit(year).cast("int").alias("year"), *scores))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_nation_code
 from tessera.operators import attribution, evaluation, forecast, index, panel, profiles
-from tessera.operators import quality, ranking, revisions, routes, sketches
+from tessera.operators import impute, quality, ranking, revisions, routes, sketches
 from tessera.operators import features as feat
 from tessera.operators.fill import fill_within_entity
 from tessera.plans.stages import PanelStages
@@ -156,6 +156,12 @@ def fill_and_clip_panel(spark, root):
     return _stages(spark, root).panel_filled
 
 
+def impute_panel(spark, root):
+    """Fill, impute remaining gaps by chained Bayesian ridge, clip; fails if nulls remain."""
+    st = _stages(spark, root)
+    return impute.impute_panel(st.panel_raw, st.spec)
+
+
 def impute_forward_only(spark, root):
     st = _stages(spark, root)
     filled = fill_within_entity(st.panel_raw, st.spec, backward=False)

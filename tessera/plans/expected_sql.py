@@ -337,6 +337,14 @@ ORACLES.update({
         "SELECT entity, indicator, year, value, fetched_at, record_id FROM paged "
         "QUALIFY row_number() OVER (PARTITION BY entity, indicator, year "
         "ORDER BY fetched_at DESC, record_id DESC) = 1"),
+    "stream_current_values": _q(
+        "SELECT entity, indicator, year, value, fetched_at, record_id FROM paged "
+        "QUALIFY row_number() OVER (PARTITION BY entity, indicator, year "
+        "ORDER BY fetched_at DESC, record_id DESC) = 1"),
+    "stream_landing_volume": (
+        "SELECT indicator_code, CAST(fetched_at AS DATE) AS day, count(DISTINCT record_id) AS records, "
+        "count(DISTINCT record_id) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS with_value "
+        "FROM indicator_records GROUP BY 1, 2"),
     "filter_coverage": _q(
         "SELECT entity, max(n) AS best_count FROM (SELECT entity, indicator, count(DISTINCT year) AS n "
         "FROM paged GROUP BY 1, 2) GROUP BY entity HAVING max(n) >= 5"),

@@ -21,10 +21,11 @@ from tessera.operators import impute, quality, ranking, revisions, routes, sketc
 from tessera.operators import features as feat
 from tessera.operators.fill import fill_within_entity
 from tessera.plans.stages import PanelStages
-from tessera.session import output_path
+from tessera.session import checkpoint_dir, output_path
 from tessera.sources import ingest
 from tessera.sources.tables import read_source, write_table
 from tessera.sources.workbooks import coerce_cells
+from tessera.streaming import current_values, landing_volume
 from tessera.spec import PILLAR_WEIGHTS
 
 SPEC_WEIGHTS = {f"pillar_{k}": v for k, v in PILLAR_WEIGHTS.items()}
@@ -108,6 +109,27 @@ def latest_revision_upsert(spark, root):
     return out.select("entity", "indicator", "year", "value", "fetched_at", "record_id")
 
 
+def _stream_paths(spark, root, name):
+    key = posixpath.join(_root_key(root), name)
+    return (output_path(spark, posixpath.join(key, "table")),
+            posixpath.join(checkpoint_dir(spark), "streams", key),
+            output_path(spark, posixpath.join(key, "quarantine")))
+
+
+def stream_current_values(spark, root):
+    """Current values maintained by a restartable stream over the landed record files."""
+    st = _stages(spark, root)
+    table, ckpt, quarantine = _stream_paths(spark, root, "stream_current_values")
+    out = current_values.run_current_values(spark, root, st.entities, st.catalog, table, ckpt, quarantine)
+    return out.select("entity", "indicator", "year", "value", "fetched_at", "record_id")
+
+
+def stream_landing_volume(spark, root):
+    """Records landed per indicator and day, counted by a restartable stream."""
+    table, ckpt, _ = _stream_paths(spark, root, "stream_landing_volume")
+    return landing_volume.run_landing_volume(spark, root, table, ckpt)
+
+
 def filter_coverage(spark, root):
     st = _stages(spark, root)
     return panel.filter_coverage(st.paged.kept, st.spec)

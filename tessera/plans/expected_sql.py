@@ -380,6 +380,7 @@ ORACLES.update({
     "one_hot_entity": _q(
         "SELECT p.entity, p.year, (dense_rank() OVER (ORDER BY p.entity) - 1)::INTEGER AS index, "
         "(count(DISTINCT p.entity) OVER ())::INTEGER AS size FROM panel_filled p"),
+    "refresh_full_rebuild": _q("SELECT entity, year, target_score FROM scores"),
     "score_index": _q("SELECT entity, year, target_score, " + ", ".join(PILLAR_COLUMNS) + " FROM scores"),
     "reweight_scores": _q(
         "SELECT entity, year, " + " + ".join(

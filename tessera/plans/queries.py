@@ -20,6 +20,7 @@ from tessera.operators import attribution, evaluation, forecast, index, panel, p
 from tessera.operators import impute, quality, ranking, revisions, routes, sketches
 from tessera.operators import features as feat
 from tessera.operators.fill import fill_within_entity
+from tessera.plans import pipelines
 from tessera.plans.stages import PanelStages
 from tessera.session import checkpoint_dir, output_path
 from tessera.sources import ingest
@@ -159,6 +160,12 @@ def approx_indicator_quantiles(spark, root):
     return sketches.approx_quantiles_per_group(_stages(spark, root).paged.kept, "indicator", "value")
 
 
+def refresh_full_rebuild(spark, root):
+    """Gated, restartable rebuild from landed sources to the score table."""
+    return pipelines.refresh_full_rebuild(spark, root, output_path(spark, posixpath.join(
+        _root_key(root), "rebuild")))
+
+
 # -- panel, features, index -----------------------------------------------------------
 
 def build_panel_raw(spark, root):

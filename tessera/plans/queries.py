@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_nation_code
 from tessera.operators import attribution, evaluation, forecast, index, panel, profiles
-from tessera.operators import impute, quality, ranking, revisions, routes, sketches
+from tessera.operators import impute, models, quality, ranking, revisions, routes, sketches
 from tessera.operators import features as feat
 from tessera.operators.fill import fill_within_entity
 from tessera.plans import pipelines
@@ -424,6 +424,106 @@ def entity_drivers(spark, root):
     return attribution.entity_drivers(_additive(st), st.spec)
 
 
+# -- models -----------------------------------------------------------------------------
+
+# Parameters of the single fits (no search): a short, early-stopped boosting run
+# and a moderate forest.
+FIT_BOOSTING = {"n_estimators": 50, "max_depth": 5, "learning_rate": 0.1, "subsample": 1.0,
+                "colsample_bytree": "all", "min_child_weight": 1}
+FIT_FOREST = {"n_estimators": 100, "max_depth": 8, "min_samples_split": 2, "min_samples_leaf": 1,
+              "max_features": "sqrt"}
+
+
+def _model_inputs(st):
+    table = st.model_table
+    folds = evaluation.expanding_folds(evaluation.temporal_split(table.select(*st.spec.keys), st.spec),
+                                       st.spec)
+    return table, folds
+
+
+def _with_validation_flag(table, folds, spec):
+    """Training rows with the last fold's validation periods flagged for early stopping."""
+    last = folds.agg(F.max("fold")).first()[0]
+    val = folds.where((F.col("fold") == last) & (F.col("role") == "validate")).select(spec.period)
+    train, _ = models.split_rows(table, spec)
+    flag = F.col(spec.period).isin([r[0] for r in val.collect()])
+    return train.withColumn("_is_val", flag)
+
+
+def _predictions(model, table, spec):
+    split = F.when(F.col(spec.period) <= 2019, "train").otherwise("test")
+    return model.transform(table).select(*spec.keys, split.alias("split"), models.LABEL, "prediction")
+
+
+def fit_boosted_trees(spark, root):
+    """Boosted trees (seed 42) on training years, early-stopped on the last fold; all predictions."""
+    st = _stages(spark, root)
+    table, folds = _model_inputs(st)
+    model = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
+        _with_validation_flag(table, folds, st.spec))
+    return _predictions(model, table, st.spec)
+
+
+def fit_random_forest(spark, root):
+    """Regression forest (seed 42) on training years; predictions for every row."""
+    st = _stages(spark, root)
+    table, _ = _model_inputs(st)
+    train, _ = models.split_rows(table, st.spec)
+    return _predictions(models.random_forest(FIT_FOREST).fit(train), table, st.spec)
+
+
+def _base_models(st):
+    table, folds = _model_inputs(st)
+    train, test = models.split_rows(table, st.spec)
+    gbt = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
+        _with_validation_flag(table, folds, st.spec))
+    forest = models.random_forest(FIT_FOREST).fit(train)
+    metrics = (models.held_out_metrics(gbt, test, "boosted")
+               .unionByName(models.held_out_metrics(forest, test, "forest")))
+    return table, folds, test, {"boosted": gbt, "forest": forest}, metrics
+
+
+def fit_stack(spark, root):
+    """Held-out metrics of both models, plus a ridge stack when the best R2 is below 0.85."""
+    st = _stages(spark, root)
+    table, folds, test, fitted, metrics = _base_models(st)
+    best = metrics.agg(F.max("r2")).first()[0]
+    if best is not None and best < models.STACK_TRIGGER_R2:
+        stack = models.fit_stack(table, folds, st.spec, {
+            "boosted": models.boosted_trees(FIT_BOOSTING), "forest": models.random_forest(FIT_FOREST)})
+        metrics = metrics.unionByName(models.held_out_metrics(stack, test, "stack"))
+    return metrics
+
+
+def score_batch(spark, root):
+    """Persist the boosted pipeline with feature order, parameters and metrics; reload; score all rows."""
+    st = _stages(spark, root)
+    table, folds = _model_inputs(st)
+    train = _with_validation_flag(table, folds, st.spec)
+    features = st.model_feature_columns
+    raw = st.model_features.join(st.model_scores.select(*st.spec.keys, models.LABEL), st.spec.keys)
+    flagged = raw.join(train.select(*st.spec.keys, "_is_val"), st.spec.keys)
+    pipeline = models.pipeline_for(models.boosted_trees(FIT_BOOSTING, validation_col="_is_val"), features)
+    fitted = pipeline.fit(flagged)
+    _, test = models.split_rows(raw, st.spec)
+    metrics = models.held_out_metrics(fitted, test, "boosted")
+    path = output_path(spark, posixpath.join(_root_key(root), "models", "boosted"))
+    models.persist_model(fitted, features, FIT_BOOSTING, metrics, path)
+    loaded, order = models.load_model(spark, path)
+    return _predictions(loaded, st.model_features.join(
+        st.model_scores.select(*st.spec.keys, models.LABEL), st.spec.keys), st.spec)
+
+
+def check_model(spark, root):
+    """Gate: held-out R2 of the boosted model is at least 0.70."""
+    st = _stages(spark, root)
+    table, folds = _model_inputs(st)
+    model = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
+        _with_validation_flag(table, folds, st.spec))
+    _, test = models.split_rows(table, st.spec)
+    return quality.check_model(models.held_out_metrics(model, test, "boosted"))
+
+
 # -- quality gates --------------------------------------------------------------------
 
 def check_raw(spark, root):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import features as feat
-from tessera.operators import fill, index, panel
+from tessera.operators import fill, impute, index, models, panel
 from tessera.sources import ingest, workbooks
 from tessera.session import cut_lineage
 from tessera.sources.tables import fingerprint, read_source
@@ -128,6 +128,30 @@ class PanelStages:
         """``(entity, year, target_score, pillar_*)`` over every filled panel row."""
         return cut_lineage(index.score_index(self.panel_filled, self.spec, self.index_spec))
 
+    # -- model inputs ----------------------------------------------------------
+    @cached_property
+    def panel_imputed(self) -> DataFrame:
+        """Panel with every gap filled or model-imputed (no nulls), checkpointed."""
+        return impute.impute_panel(self.panel_raw, self.spec)
+
+    @cached_property
+    def model_features(self) -> DataFrame:
+        return cut_lineage(feat.engineer_features(self.panel_imputed, self.spec))
+
+    @cached_property
+    def model_scores(self) -> DataFrame:
+        return cut_lineage(index.score_index(self.panel_imputed, self.spec, self.index_spec))
+
+    @cached_property
+    def model_feature_columns(self) -> list[str]:
+        return feat.feature_columns(self.model_features, self.spec)
+
+    @cached_property
+    def model_table(self) -> DataFrame:
+        """Imputed feature rows with the score label and the assembled feature vector."""
+        return models.model_table(self.model_features, self.model_scores, self.spec,
+                                  self.model_feature_columns)
+
     @cached_property
     def feature_periods(self) -> DataFrame:
         return self.features.select(*self.spec.keys)

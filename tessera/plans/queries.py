@@ -22,7 +22,7 @@ from tessera.operators import features as feat
 from tessera.operators.fill import fill_within_entity
 from tessera.plans import pipelines
 from tessera.plans.stages import PanelStages
-from tessera.session import checkpoint_dir, output_path
+from tessera.session import output_path
 from tessera.sources import ingest
 from tessera.sources.tables import read_source, write_table
 from tessera.sources.workbooks import coerce_cells
@@ -111,10 +111,14 @@ def latest_revision_upsert(spark, root):
 
 
 def _stream_paths(spark, root, name):
-    key = posixpath.join(_root_key(root), name)
-    return (output_path(spark, posixpath.join(key, "table")),
-            posixpath.join(checkpoint_dir(spark), "streams", key),
-            output_path(spark, posixpath.join(key, "quarantine")))
+    """Table, stream progress and quarantine folders of one streaming job.
+
+    The progress checkpoint lives beside the table it feeds, so the two can only
+    move or be reset together.
+    """
+    key = output_path(spark, posixpath.join(_root_key(root), name))
+    return (posixpath.join(key, "table"), posixpath.join(key, "_progress"),
+            posixpath.join(key, "quarantine"))
 
 
 def stream_current_values(spark, root):

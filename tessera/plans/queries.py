@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_nation_code
 from tessera.operators import attribution, evaluation, forecast, index, panel, profiles
-from tessera.operators import impute, models, quality, ranking, revisions, routes, sketches
+from tessera.operators import impute, models, quality, ranking, revisions, routes, sketches, tree_shap
 from tessera.operators import features as feat
 from tessera.operators.fill import fill_within_entity
 from tessera.plans import pipelines
@@ -518,6 +518,38 @@ def score_batch(spark, root):
         st.model_scores.select(*st.spec.keys, models.LABEL), st.spec.keys), st.spec)
 
 
+def tree_attributions(spark, root):
+    """Path-dependent Shapley attributions of the boosted model for every feature row."""
+    st = _stages(spark, root)
+    table, folds = _model_inputs(st)
+    model = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
+        _with_validation_flag(table, folds, st.spec))
+    path = output_path(spark, posixpath.join(_root_key(root), "models", "boosted-trees"))
+    return tree_shap.tree_attributions(model, table, list(st.spec.keys), st.model_feature_columns, path)
+
+
+def retrain_quarterly(spark, root):
+    """Retrain both models on the existing feature table, explain and forecast.
+
+    Writes the held-out metrics with the chosen model, the attribution table of
+    the boosted model (shallow trees keep the attribution cost per row small),
+    the global importance and the forecast panel; returns the importance.
+    """
+    st = _stages(spark, root)
+    table, folds, test, fitted, metrics = _base_models(st)
+    chosen = evaluation.select_model(metrics, {"boosted": 0, "forest": 1}).first()["chosen"]
+    base = _root_key(root)
+    _write_and_read(spark, root, "retrain/metrics", metrics.withColumn("chosen", F.col("model") == chosen))
+    attr = tree_shap.tree_attributions(fitted["boosted"], table, list(st.spec.keys), st.model_feature_columns,
+                                       output_path(spark, posixpath.join(base, "retrain", "model")))
+    attr = _write_and_read(spark, root, "retrain/attributions", attr)
+    _write_and_read(spark, root, "retrain/forecasts",
+                    forecast.forecast_panel(st.model_scores.join(st.model_features.select(*st.spec.keys),
+                                                                 st.spec.keys, "left_semi"), st.spec))
+    importance = attribution.global_importance(attr)
+    return _write_and_read(spark, root, "retrain/importance", importance.withColumn("model", F.lit("boosted")))
+
+
 def check_model(spark, root):
     """Gate: held-out R2 of the boosted model is at least 0.70."""
     st = _stages(spark, root)

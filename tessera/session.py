@@ -1,13 +1,14 @@
 """Session helpers: building a session, the shared checkpoint folder, outputs.
 
 Lineage is cut with ``DataFrame.checkpoint()`` into the folder the cluster
-names in ``spark.checkpoint.dir``.  The library never invents a local folder:
-callers (tests, command-line runs) set one when the cluster has none.
+names in ``spark.checkpoint.dir``.  Without one, a local session uses a fresh
+local folder and any other session fails with a clear error.
 """
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,23 +30,28 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+def _local_folder(spark: SparkSession, setting: str) -> str:
+    """A fresh local folder for ``setting``; only a local master may do without a shared one."""
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError(f"{setting} is not set; point it at a folder every executor can reach")
+    path = tempfile.mkdtemp(prefix="tessera-")
+    spark.conf.set(setting, path)
     return path
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session."""
+    return (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+            or _local_folder(spark, CHECKPOINT_CONF))
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` only when none is set."""
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
@@ -66,10 +72,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for written tables: ``spark.tessera.output.dir`` or the warehouse."""
+    """Folder for written tables: ``spark.tessera.output.dir``, else one in the warehouse.
+
+    A local session without that setting writes into a fresh local folder.
+    """
     path = spark.conf.get(OUTPUT_CONF, None)
     if path:
         return path
+    if spark.sparkContext.master.startswith("local["):
+        return _local_folder(spark, OUTPUT_CONF)
     return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "tessera")
 
 

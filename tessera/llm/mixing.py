@@ -71,8 +71,8 @@ def apportion(units: DataFrame, votes: str, seats: str, within: Sequence[str] =
     votes there are no seats.
     """
     group = Window.partitionBy(*within)
-    per_vote = lambda more: (F.greatest(F.col(seats) + more * F.count("*").over(group) / 2, F.lit(0.0))
-                             / F.sum(votes).over(group))
+    per_vote = lambda more: F.try_divide(
+        F.greatest(F.col(seats) + more * F.count("*").over(group) / 2, F.lit(0.0)), F.sum(votes).over(group))
     known = (units
              .withColumn("__low", F.coalesce(F.greatest(F.ceil(F.col(votes) * per_vote(-1) - 0.5), F.lit(0)), F.lit(0)))
              .withColumn("__high", F.coalesce(F.floor(F.col(votes) * per_vote(1) + 0.5) + 1, F.lit(0)))

@@ -99,10 +99,3 @@ def one_hot_entity(df: DataFrame, spec: PanelSpec) -> DataFrame:
                           size.alias("size"))
     return df.join(codes, spec.entity, "left")
 
-
-def one_hot_columns(df: DataFrame, spec: PanelSpec, levels: list[str],
-                    prefix: str | None = None) -> DataFrame:
-    """Dense 0/1 columns for a known, small list of levels (one per level)."""
-    prefix = prefix or f"{spec.entity}_"
-    return df.withColumns({f"{prefix}{lv}": (F.col(spec.entity) == F.lit(lv)).cast("int")
-                           for lv in sorted(levels)})

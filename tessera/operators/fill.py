@@ -55,8 +55,3 @@ def fill_and_clip(df: DataFrame, spec: PanelSpec, tokens=NONNEGATIVE_TOKENS) ->
     filled = fill_within_entity(df, spec)
     return clip_nonnegative(filled, nonnegative_columns(spec.measures, tokens))
 
-
-def null_count(df: DataFrame, cols) -> dict[str, int]:
-    """Nulls per column in one pass (a gate after imputation)."""
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}

@@ -42,13 +42,6 @@ FOREST_SPACE = (
     ("min_samples_split", "int", 2, 20), ("min_samples_leaf", "int", 1, 10),
     ("max_features", "choice", ("sqrt", "log2", 0.5, 0.8), None),
 )
-# Default boosting parameters (a tuned set) used when no search has run.
-DEFAULT_BOOSTING = {"n_estimators": 688, "max_depth": 5, "learning_rate": 0.0295128681536568,
-                    "subsample": 0.5861967923472516, "colsample_bytree": 0.7021643007414529,
-                    "min_child_weight": 2, "reg_alpha": 0.022403201176502466,
-                    "reg_lambda": 6.791313859028141}
-DEFAULT_FOREST = {"n_estimators": 300, "max_depth": 10, "min_samples_split": 2,
-                  "min_samples_leaf": 1, "max_features": "sqrt"}
 STACK_TRIGGER_R2 = 0.85
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.ingest import bounded_broadcast
 from tessera.spec import FIRST_YEAR, LAST_YEAR, PanelSpec
 
 
@@ -102,7 +101,7 @@ def filter_scope(df: DataFrame, allow: DataFrame | None, start: int, end: int,
     rows = df.where(F.col(spec.period).between(start, end))
     if allow is None:
         return rows
-    return rows.join(bounded_broadcast(allow.select(spec.entity).distinct()), spec.entity, "left_semi")
+    return rows.join(allow.select(spec.entity).distinct(), spec.entity, "left_semi")
 
 
 def filter_coverage(obs: DataFrame, spec: PanelSpec, min_periods: int = 5,

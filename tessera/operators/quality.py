@@ -38,6 +38,20 @@ def check_raw(records: DataFrame, code: str = "countryiso3code", date: str = "da
     return _long_checks(stats, ["columns", "key_null", "key_format", "year_range"])
 
 
+def check_observations(observations: DataFrame, first_year: int = FIRST_YEAR,
+                       last_year: int = LAST_YEAR) -> DataFrame:
+    """Validated observations exist, with well-formed entities and years in range."""
+    needed = {"entity", "year", "value"}
+    if missing := needed - set(observations.columns):
+        return observations.sparkSession.createDataFrame(
+            [("columns", len(missing), False)], "check string, violations long, passed boolean")
+    return _long_checks(observations.agg(
+        (F.count("*") == 0).cast("long").alias("rows"),
+        F.count_if(~F.coalesce(is_entity_code(F.col("entity")), F.lit(False))).alias("key_format"),
+        F.count_if(~F.coalesce(F.col("year").between(first_year, last_year), F.lit(False))).alias("year_range")),
+        ["rows", "key_format", "year_range"])
+
+
 def check_features(features_long: DataFrame) -> DataFrame:
     """No feature null on every row and no infinite value (long feature table)."""
     v = F.col("value")

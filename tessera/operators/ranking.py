@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_nation_code, readable_label
 from tessera.functions.stats import position_rank
-from tessera.sources.ingest import bounded_broadcast
 from tessera.spec import PanelSpec
 
 
@@ -28,8 +27,7 @@ def at_latest(df: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def with_names(df: DataFrame, names: DataFrame, spec: PanelSpec) -> DataFrame:
     """Attach ``name`` from a dimension ``(entity, name)``; the code when absent."""
-    dim = bounded_broadcast(names.select(F.col("entity").alias(spec.entity),
-                                         F.col("name").alias("_name")))
+    dim = names.select(F.col("entity").alias(spec.entity), F.col("name").alias("_name"))
     return (df.join(dim, spec.entity, "left")
             .withColumn("name", F.coalesce(F.col("_name"), F.col(spec.entity))).drop("_name"))
 

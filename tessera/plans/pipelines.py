@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import tessera
 from tessera.operators import features as feat
 from tessera.operators import fill, index, panel, quality
 from tessera.session import output_path
 from tessera.sources import ingest, workbooks
-from tessera.sources.tables import fingerprint, read_source
+from tessera.sources.tables import fingerprint, read_landed, read_source
 from tessera.spec import IndexSpec, PanelSpec, SNAPSHOT_MEASURES, VINTAGE_MEASURES
 
 SOURCES = ("indicator_records", "gho_facts", "entity_registry", "workbook_cells",
@@ -48,10 +50,18 @@ class Run:
         return self.spark.read.parquet(path)
 
 
-def run_folder(spark: SparkSession, root: str, out_root: str | None = None) -> str:
-    """Run folder named by a fingerprint of the landed source files."""
+def code_version() -> str:
+    """A hash of the library's sources: changed code computes its stages anew."""
+    sources = sorted(Path(tessera.__file__).parent.rglob("*.py"))
+    return hashlib.sha1(b"".join(path.read_bytes() for path in sources)).hexdigest()
+
+
+def run_folder(spark: SparkSession, root: str, out_root: str | None = None,
+               spec: PanelSpec | None = None) -> str:
+    """Run folder named by the landed source files, the panel's settings and the code."""
     paths = [posixpath.join(root, f"{s}.parquet") for s in SOURCES]
-    key = hashlib.sha1(repr(fingerprint(spark, paths)).encode("utf-8")).hexdigest()[:16]
+    known = (fingerprint(spark, paths), spec or PanelSpec(), code_version())
+    key = hashlib.sha1(repr(known).encode("utf-8")).hexdigest()[:16]
     return posixpath.join(out_root or output_path(spark, "rebuild"), f"run-{key}")
 
 
@@ -64,7 +74,7 @@ def refresh_full_rebuild(spark: SparkSession, root: str, out_root: str | None =
     ``report``, when given, receives the names of the stages this call computed.
     """
     spec = spec or PanelSpec()
-    run = Run(spark, run_folder(spark, root, out_root))
+    run = Run(spark, run_folder(spark, root, out_root, spec))
     src = {name: read_source(spark, root, name) for name in SOURCES}
     entities = run.stage("dimensions/entities", lambda: ingest.registry_entities(src["entity_registry"]))
     paged = run.stage("observations/paged", lambda: ingest.validate_indicator_records(
@@ -80,9 +90,9 @@ def refresh_full_rebuild(spark: SparkSession, root: str, out_root: str | None =
     snapshot = run.stage("observations/snapshot", lambda: workbooks.snapshot_scores(
         src["workbook_cells"], src["entity_aliases"]))
 
-    quality.enforce(quality.check_raw(paged.select(F.col("entity").alias("countryiso3code"),
-                                                   F.col("year").cast("string").alias("date"),
-                                                   "value")), "raw observations")
+    landed = quality.check_raw(read_landed(spark, root, "indicator_records")).where("check = 'columns'")
+    quality.enforce(landed, "landed records")
+    quality.enforce(quality.check_observations(paged), "raw observations")
 
     obs = panel.union_observations([paged, odata, panel.to_long(vintage, spec, VINTAGE_MEASURES),
                                     panel.to_long(snapshot, spec, SNAPSHOT_MEASURES)], spec)

@@ -23,8 +23,8 @@ from tessera.operators.fill import fill_within_entity
 from tessera.plans import pipelines
 from tessera.plans.stages import PanelStages
 from tessera.session import output_path
-from tessera.sources import ingest
-from tessera.sources.tables import read_source, write_table
+from tessera.sources import ingest, tables
+from tessera.sources.tables import read_landed, read_source, write_table
 from tessera.sources.workbooks import coerce_cells
 from tessera.streaming import current_values, landing_volume
 from tessera.spec import PILLAR_WEIGHTS
@@ -99,40 +99,41 @@ def dedupe_first_per_key(spark, root):
 
 
 def latest_revision_upsert(spark, root):
-    """Merge validated records in three batches (and one replay) into the current table."""
-    kept = _stages(spark, root).paged.kept
+    """Merge the validated records into the current table; unchanged inputs are merged once."""
+    landed = tables.fingerprint(spark, [posixpath.join(root, f"{name}.parquet") for name in (
+        "indicator_records", "entity_registry", "indicator_catalog")])
     table = revisions.CurrentValueTable(
         spark, output_path(spark, posixpath.join(_root_key(root), "current_values")))
-    bucket = F.pmod(F.xxhash64("record_id"), F.lit(3))
-    out = None
-    for b in (2, 0, 1, 0):
-        out = table.merge(kept.where(bucket == b), version=f"batch-{b}")
+    out = table.merge(_stages(spark, root).paged.kept,
+                      version=hashlib.sha1(repr(landed).encode("utf-8")).hexdigest()[:16])
     return out.select("entity", "indicator", "year", "value", "fetched_at", "record_id")
 
 
-def _stream_paths(spark, root, name):
+def _stream_paths(spark, root, name, progress):
     """Table, stream progress and quarantine folders of one streaming job.
 
-    The progress checkpoint lives beside the table it feeds, so the two can only
+    The progress checkpoints lie beside the table they feed, so they can only
     move or be reset together.
     """
     key = output_path(spark, posixpath.join(_root_key(root), name))
-    return (posixpath.join(key, "table"), posixpath.join(key, "_progress"),
+    return (posixpath.join(key, "table"), posixpath.join(key, "_progress", progress),
             posixpath.join(key, "quarantine"))
 
 
 def stream_current_values(spark, root):
     """Current values maintained by a restartable stream over the landed record files."""
     st = _stages(spark, root)
-    table, ckpt, quarantine = _stream_paths(spark, root, "stream_current_values")
-    out = current_values.run_current_values(spark, root, st.entities, st.catalog, table, ckpt, quarantine)
+    folder, pattern, progress = current_values.landed_files(spark, root)
+    paths = _stream_paths(spark, root, "stream_current_values", progress)
+    out = current_values.run_current_values(spark, folder, st.entities, st.catalog, *paths, pattern=pattern)
     return out.select("entity", "indicator", "year", "value", "fetched_at", "record_id")
 
 
 def stream_landing_volume(spark, root):
     """Records landed per indicator and day, counted by a restartable stream."""
-    table, ckpt, _ = _stream_paths(spark, root, "stream_landing_volume")
-    return landing_volume.run_landing_volume(spark, root, table, ckpt)
+    folder, pattern, progress = current_values.landed_files(spark, root)
+    table, ckpt, _ = _stream_paths(spark, root, "stream_landing_volume", progress)
+    return landing_volume.run_landing_volume(spark, folder, table, ckpt, pattern=pattern)
 
 
 def filter_coverage(spark, root):
@@ -281,14 +282,15 @@ def score_history(spark, root):
 
 
 def explore_panel(spark, root):
-    """The filled panel of the busiest nation, name first; exported as CSV with a header."""
+    """The filled panel of the busiest nation, name first; exported as CSV, with its row count beside it."""
     st = _stages(spark, root)
     candidates = ranking.nations(st.panel_filled.select("entity").distinct(), st.spec)
     chosen = panel.busiest_entity(read_source(spark, root, "indicator_records"), candidates)
     rows = ranking.with_names(st.panel_filled.join(chosen, "entity", "left_semi"), st.entities, st.spec)
     rows = rows.select("name", "entity", "year", *st.spec.measures)
     path = output_path(spark, posixpath.join(_root_key(root), "exports/explore_panel"))
-    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    rows.repartition(1).write.mode("overwrite").option("header", True).csv(path)  # one entity's years
+    write_table(rows.agg(F.count("*").alias("n_rows")), f"{path}_rows")
     return rows.select("name", "entity", "year", "life_expectancy")
 
 
@@ -454,17 +456,29 @@ def _with_validation_flag(table, folds, spec):
     return train.withColumn("_is_val", flag)
 
 
+def _boosting_rounds(table, folds, spec):
+    """Boosting parameters with the number of rounds that served the last fold best."""
+    stopped = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
+        _with_validation_flag(table, folds, spec))
+    return FIT_BOOSTING | {"n_estimators": stopped.getNumTrees}
+
+
+def _fit_boosted(table, folds, spec):
+    """Boosted trees over all training years."""
+    train, _ = models.split_rows(table, spec)
+    return models.boosted_trees(_boosting_rounds(table, folds, spec)).fit(train)
+
+
 def _predictions(model, table, spec):
     split = F.when(F.col(spec.period) <= 2019, "train").otherwise("test")
     return model.transform(table).select(*spec.keys, split.alias("split"), models.LABEL, "prediction")
 
 
 def fit_boosted_trees(spark, root):
-    """Boosted trees (seed 42) on training years, early-stopped on the last fold; all predictions."""
+    """Boosted trees (seed 42) on training years, rounds from the last fold; all predictions."""
     st = _stages(spark, root)
     table, folds = _model_inputs(st)
-    model = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
-        _with_validation_flag(table, folds, st.spec))
+    model = _fit_boosted(table, folds, st.spec)
     return _predictions(model, table, st.spec)
 
 
@@ -479,8 +493,7 @@ def fit_random_forest(spark, root):
 def _base_models(st):
     table, folds = _model_inputs(st)
     train, test = models.split_rows(table, st.spec)
-    gbt = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
-        _with_validation_flag(table, folds, st.spec))
+    gbt = _fit_boosted(table, folds, st.spec)
     forest = models.random_forest(FIT_FOREST).fit(train)
     metrics = (models.held_out_metrics(gbt, test, "boosted")
                .unionByName(models.held_out_metrics(forest, test, "forest")))
@@ -503,16 +516,17 @@ def score_batch(spark, root):
     """Persist the boosted pipeline with feature order, parameters and metrics; reload; score all rows."""
     st = _stages(spark, root)
     table, folds = _model_inputs(st)
-    train = _with_validation_flag(table, folds, st.spec)
+    train, _ = models.split_rows(table, st.spec)
+    params = _boosting_rounds(table, folds, st.spec)
     features = st.model_feature_columns
     raw = st.model_features.join(st.model_scores.select(*st.spec.keys, models.LABEL), st.spec.keys)
     flagged = raw.join(train.select(*st.spec.keys, "_is_val"), st.spec.keys)
-    pipeline = models.pipeline_for(models.boosted_trees(FIT_BOOSTING, validation_col="_is_val"), features)
+    pipeline = models.pipeline_for(models.boosted_trees(params), features)
     fitted = pipeline.fit(flagged)
     _, test = models.split_rows(raw, st.spec)
     metrics = models.held_out_metrics(fitted, test, "boosted")
     path = output_path(spark, posixpath.join(_root_key(root), "models", "boosted"))
-    models.persist_model(fitted, features, FIT_BOOSTING, metrics, path)
+    models.persist_model(fitted, features, params, metrics, path)
     loaded, order = models.load_model(spark, path)
     return _predictions(loaded, st.model_features.join(
         st.model_scores.select(*st.spec.keys, models.LABEL), st.spec.keys), st.spec)
@@ -522,8 +536,7 @@ def tree_attributions(spark, root):
     """Path-dependent Shapley attributions of the boosted model for every feature row."""
     st = _stages(spark, root)
     table, folds = _model_inputs(st)
-    model = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
-        _with_validation_flag(table, folds, st.spec))
+    model = _fit_boosted(table, folds, st.spec)
     path = output_path(spark, posixpath.join(_root_key(root), "models", "boosted-trees"))
     return tree_shap.tree_attributions(model, table, list(st.spec.keys), st.model_feature_columns, path)
 
@@ -554,8 +567,7 @@ def check_model(spark, root):
     """Gate: held-out R2 of the boosted model is at least 0.70."""
     st = _stages(spark, root)
     table, folds = _model_inputs(st)
-    model = models.boosted_trees(FIT_BOOSTING, validation_col="_is_val").fit(
-        _with_validation_flag(table, folds, st.spec))
+    model = _fit_boosted(table, folds, st.spec)
     _, test = models.split_rows(table, st.spec)
     return quality.check_model(models.held_out_metrics(model, test, "boosted"))
 
@@ -563,7 +575,8 @@ def check_model(spark, root):
 # -- quality gates --------------------------------------------------------------------
 
 def check_raw(spark, root):
-    return quality.check_raw(read_source(spark, root, "indicator_records"))
+    """The gate over the landed records, with the columns that their files really have."""
+    return quality.check_raw(read_landed(spark, root, "indicator_records"))
 
 
 def check_features(spark, root):

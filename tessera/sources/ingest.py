@@ -19,16 +19,6 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import digits_year, nan_to_null
 from tessera.spec import FIRST_YEAR, LAST_YEAR
 
-# A dimension side is broadcast only when it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if a bounded count proves it small, else leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 @dataclass
 class Validated:
     """Kept observations and the quarantined rows (original columns + ``reason``)."""

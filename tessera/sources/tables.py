@@ -115,6 +115,11 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, posixpath.join(root, f"{name}.parquet"), SCHEMAS[name])
 
 
+def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Landed table ``name`` with the columns its files have, for checks of the files themselves."""
+    return spark.read.parquet(posixpath.join(root, f"{name}.parquet"))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a stage output (atomic per job through the committer)."""
     writer = df.write.mode("overwrite")

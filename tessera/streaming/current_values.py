@@ -15,21 +15,41 @@ and replayed records change nothing.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.revisions import CurrentValueTable
 from tessera.sources import ingest
-from tessera.sources.tables import INDICATOR_RECORDS
+from tessera.sources.tables import INDICATOR_RECORDS, fingerprint
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def record_stream(spark: SparkSession, folder: str, pattern: str = "indicator_records*.parquet",
+def landed_files(spark: SparkSession, root: str, table: str = "indicator_records") -> tuple[str, str | None, str]:
+    """Where a table's files lie, the pattern that selects them, and a name for the progress over them.
+
+    A table that is a folder grows by new files, which one progress follows.  A
+    table that is a single file is replaced as a whole; the new file gets a
+    progress of its own, so it is read again.
+    """
+    path = posixpath.join(root, f"{table}.parquet")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(target).isDirectory():
+        return path, None, "files"
+    version = hashlib.sha1(repr(fingerprint(spark, [path])).encode("utf-8")).hexdigest()[:16]
+    return root, f"{table}.parquet", f"file-{version}"
+
+
+def record_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                   files_per_trigger: int | None = None) -> DataFrame:
-    """Landed record files in ``folder`` (matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(INDICATOR_RECORDS).option("pathGlobFilter", pattern)
+    """Landed record files in ``folder`` (matching ``pattern``, if given) as a stream."""
+    reader = spark.readStream.schema(INDICATOR_RECORDS)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
@@ -37,7 +57,7 @@ def record_stream(spark: SparkSession, folder: str, pattern: str = "indicator_re
 
 def run_current_values(spark: SparkSession, folder: str, entities: DataFrame, catalog: DataFrame,
                        table_root: str, checkpoint: str, quarantine_root: str,
-                       pattern: str = "indicator_records*.parquet",
+                       pattern: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed file not yet consumed, then return the current table."""
     table = CurrentValueTable(spark, table_root)
@@ -45,8 +65,9 @@ def run_current_values(spark: SparkSession, folder: str, entities: DataFrame, ca
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         kept = ingest.validate_indicator_records(batch, entities, catalog)
-        kept.rejected.write.mode("overwrite").parquet(posixpath.join(quarantine_root, f"batch-{batch_id}"))
-        table.merge(kept.kept, version=f"batch-{batch_id}")
+        kept.rejected.write.mode("overwrite").parquet(
+            posixpath.join(quarantine_root, f"{posixpath.basename(checkpoint)}-batch-{batch_id}"))
+        table.merge(kept.kept, version=f"{posixpath.basename(checkpoint)}-batch-{batch_id}")
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -9,6 +9,8 @@ table by batch id, so a restart after a stop neither loses nor double counts.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def landing_counts(stream: DataFrame) -> DataFrame:
 
 
 def run_landing_volume(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
-                       pattern: str = "indicator_records*.parquet",
+                       pattern: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed file not yet consumed, then return the counts table."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
@@ -36,7 +38,7 @@ def run_landing_volume(spark: SparkSession, folder: str, table_root: str, checkp
     counts = landing_counts(record_stream(spark, folder, pattern, files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=f"batch-{batch_id}")
+        table.merge(batch, version=f"{posixpath.basename(checkpoint)}-batch-{batch_id}")
 
     query = (counts.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -161,7 +161,7 @@ def _features_of(text: str):
     return step
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 4096, *,
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 2048, *,
                       doc_id: str = "doc_id", text: str = "text",
                       label: str = "quality") -> QualityModel:
     """Fit on at most ``sample_rows`` labelled documents, picked by a hash of their id.
@@ -192,8 +192,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 409
         fitted = np.ones(len(goal), bool)
     else:
         fitted = ~held_out
-    rows = np.repeat(np.arange(len(goal)), sizes)
-    place = np.cumsum(fitted) - 1
+    rows = np.repeat(np.arange(len(goal), dtype=np.int32), sizes)
+    place = (np.cumsum(fitted) - 1).astype(np.int32)
     used = fitted[rows]
     weights, bias = fit_weights(place[rows[used]], buckets[used], shares[used], goal[fitted])
     score = bias + np.bincount(rows, weights[buckets] * shares, len(goal))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
+from tessera.llm.cascade import BITS_PER_KEY, MAX_FILTER_BITS, build_cascade, in_cascade
 from tessera.session import cut_lineage
 
 #: Words the models tell apart; all others are one unknown word, number 0.
@@ -113,6 +114,16 @@ def _counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
     return counts.reshape(HALVES, -1)
 
 
+def _chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is listed; only ids are joined, so texts are not shuffled."""
+    wanted = ids.select(F.col(ids.columns[0]).alias("key")).dropna().distinct().withColumn("listed", F.lit(True))
+    known = cut_lineage(rows.select(F.col("doc_id").alias("key")).dropna().distinct().join(wanted, "key", "left"))
+    if known.where("listed").count() * BITS_PER_KEY > MAX_FILTER_BITS:
+        return rows.join(wanted, rows["doc_id"] == wanted["key"], "left_semi")
+    levels = build_cascade(known.where("listed"), known.where("listed is null"))
+    return rows.where(F.col("doc_id").isNotNull() & in_cascade(levels, F.col("doc_id")))
+
+
 def score_documents(docs: DataFrame, target_ids: DataFrame, *, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, target_loss, background_loss and difference.
@@ -124,8 +135,7 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, *, doc_id: str = "do
     differences say little but exist; repeated rows are counted and scored each.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id")).distinct()
-    target = cut_lineage(rows.join(wanted, "doc_id", "left_semi").select("text"))
+    target = _chosen(rows, target_ids).select("text")
     frequent = (target.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
                 .orderBy(F.desc("n"), "word").limit(VOCABULARY - 1).collect())
     vocabulary = {bytes(row["word"]): number for number, row in enumerate(frequent, 1)}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import url_rules
+from tessera.llm import cascade, url_rules
 from tessera.llm.mixing import apportion, mix_sources, mixed_documents
 from tessera.llm.packing import pack, plan_slots, tokenized_pieces
 
@@ -141,8 +141,8 @@ def test_long_rule_lists_are_joined_with_the_same_result(spark, monkeypatch):
 
 
 def test_cascade_is_exact_over_its_universe(spark, monkeypatch):
-    monkeypatch.setattr(url_rules, "BITS_PER_KEY", 4)  # many mistakes, so many levels
+    monkeypatch.setattr(cascade, "BITS_PER_KEY", 4)  # many mistakes, so many levels
     keys = spark.range(20_000).selectExpr("concat('key ', id) as key", "id % 7 = 0 as listed")
-    levels = url_rules.build_cascade(keys.where("listed"), keys.where("not listed"))
+    levels = cascade.build_cascade(keys.where("listed"), keys.where("not listed"))
     assert len(levels) > 2
-    assert keys.where(url_rules.in_cascade(levels, F.col("key")) != F.col("listed")).count() == 0
+    assert keys.where(cascade.in_cascade(levels, F.col("key")) != F.col("listed")).count() == 0

@@ -17,8 +17,8 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-#: Entries each cache holds before it starts anew (about 200 MB), and the longest word it takes.
-CACHED = 1 << 20
+#: Entries each cache holds before it starts anew (about 100 MB), and the longest word it takes.
+CACHED = 1 << 19
 LONGEST = 64
 
 #: Printable ASCII and the accented letters of Latin-1: nothing to compose or to normalise but case.

@@ -520,9 +520,8 @@ def score_batch(spark, root):
     params = _boosting_rounds(table, folds, st.spec)
     features = st.model_feature_columns
     raw = st.model_features.join(st.model_scores.select(*st.spec.keys, models.LABEL), st.spec.keys)
-    flagged = raw.join(train.select(*st.spec.keys, "_is_val"), st.spec.keys)
     pipeline = models.pipeline_for(models.boosted_trees(params), features)
-    fitted = pipeline.fit(flagged)
+    fitted = pipeline.fit(raw.join(train.select(*st.spec.keys), st.spec.keys))
     _, test = models.split_rows(raw, st.spec)
     metrics = models.held_out_metrics(fitted, test, "boosted")
     path = output_path(spark, posixpath.join(_root_key(root), "models", "boosted"))

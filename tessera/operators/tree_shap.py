@@ -3,9 +3,15 @@
 The ensemble's structure (splits, leaf values, node cover counts and tree
 weights) is read from the model's saved Parquet node table: model parameters,
 bounded by the number of trees and nodes, never by the data.  Attributions
-are then computed per feature row inside ``mapInPandas`` with the polynomial
-path algorithm of Lundberg, Erion and Lee (2018, Algorithm 2), so the work is
-spread over the partitions of the feature table.
+are then computed for all rows of a batch at once inside ``mapInPandas``, so
+the work is spread over the partitions of the feature table.
+
+A leaf is reached when every feature of its path lies in an interval.  With a
+feature unknown, the share of training rows that went the leaf's way stands in
+for it.  The Shapley weight of a set of s out of m - 1 features is the integral
+of t^s (1-t)^(m-1-s) over 0..1, so summing over all sets gives the integral of a
+product with one factor per feature: a polynomial that Gauss-Legendre
+quadrature integrates exactly.
 
 Each row's attributions plus the base value (the cover-weighted mean
 prediction) add up to the model's prediction for that row.
@@ -77,71 +83,39 @@ def expected_value(tree) -> float:
     return float(np.sum(value[leaves] * cover[leaves]) / cover[0])
 
 
-def _unwound_sum(fi, zf, of, pw, depth, k):
-    one, zero = of[k], zf[k]
-    nxt = pw[depth]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1.0) / ((i + 1.0) * one)
-            total += tmp
-            nxt = pw[i] - tmp * zero * ((depth - i) / (depth + 1.0))
-        else:
-            total += (pw[i] / zero) / ((depth - i) / (depth + 1.0))
-    return total
-
-
-def _unwind(fi, zf, of, pw, depth, k):
-    one, zero = of[k], zf[k]
-    nxt = pw[depth]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = pw[i]
-            pw[i] = nxt * (depth + 1.0) / ((i + 1.0) * one)
-            nxt = tmp - pw[i] * zero * (depth - i) / (depth + 1.0)
-        else:
-            pw[i] = (pw[i] * (depth + 1.0)) / (zero * (depth - i))
-    for i in range(k, depth):
-        fi[i], zf[i], of[i] = fi[i + 1], zf[i + 1], of[i + 1]
-
-
-def shap_tree(x, tree, phi, scale: float = 1.0) -> None:
-    """Add one tree's path-dependent Shapley values for row ``x`` into ``phi``."""
+def leaf_paths(tree) -> list[tuple]:
+    """Per leaf: its features, the interval (low, high] of each, each one's share of rows, and the leaf's value."""
     left, right, feature, threshold, value, cover = tree
-
-    def recurse(node, fi, zf, of, pw, depth, pz, po, pidx):
-        fi, zf, of, pw = fi[:depth] + [pidx], zf[:depth] + [pz], of[:depth] + [po], pw[:depth] + [
-            1.0 if depth == 0 else 0.0]
-        for i in range(depth - 1, -1, -1):
-            pw[i + 1] += po * pw[i] * (i + 1.0) / (depth + 1.0)
-            pw[i] = pz * pw[i] * (depth - i) / (depth + 1.0)
+    leaves, todo = [], [(0, {})]
+    while todo:
+        node, path = todo.pop()
         if left[node] < 0:
-            for i in range(1, depth + 1):
-                w = _unwound_sum(fi, zf, of, pw, depth, i)
-                phi[fi[i]] += w * (of[i] - zf[i]) * value[node] * scale
-            return
-        d = feature[node]
-        if x[d] <= threshold[node]:
-            hot, cold = left[node], right[node]
-        else:
-            hot, cold = right[node], left[node]
-        iz = io = 1.0
-        k = next((i for i in range(depth + 1) if fi[i] == d), -1)
-        if k >= 0:
-            iz, io = zf[k], of[k]
-            _unwind(fi, zf, of, pw, depth, k)
-            depth -= 1
-        recurse(hot, fi, zf, of, pw, depth + 1, cover[hot] / cover[node] * iz, io, d)
-        recurse(cold, fi, zf, of, pw, depth + 1, cover[cold] / cover[node] * iz, 0.0, d)
-
-    recurse(0, [], [], [], [], 0, 1.0, 1.0, -1)
-
-
-def ensemble_shap(x, trees, weights) -> np.ndarray:
-    phi = np.zeros(len(x))
-    for tree, w in zip(trees, weights):
-        shap_tree(x, tree, phi, w)
-    return phi
+            if path:
+                low, high, share = (np.array(part) for part in zip(*path.values()))
+                leaves.append((np.array(list(path)), low, high, share, value[node]))
+            continue
+        split = threshold[node]
+        low, high, share = path.get(feature[node], (-np.inf, np.inf, 1.0))
+        for child, bounds in ((left[node], (low, min(high, split))), (right[node], (max(low, split), high))):
+            todo.append((child, path | {feature[node]: (*bounds, share * cover[child] / cover[node])}))
+    return leaves
+
+
+def ensemble_shap(x: np.ndarray, trees, weights) -> np.ndarray:
+    """Path-dependent Shapley values of the weighted trees, in the shape of ``x`` (rows by features)."""
+    phi = np.zeros((x.shape[1], len(x)))
+    for tree, weight in zip(trees, weights):
+        for features, low, high, share, value in leaf_paths(tree):
+            nodes, node_weights = np.polynomial.legendre.leggauss(len(features) // 2 + 1)
+            known = x[:, features].T
+            inside = ((known > low[:, None]) & (known <= high[:, None])).astype(np.float64)
+            share = share[:, None]
+            total = np.zeros_like(inside)
+            for t, node_weight in zip((nodes + 1) / 2, node_weights / 2):
+                factors = share * (1 - t) + inside * t
+                total += node_weight * factors.prod(axis=0) / factors
+            phi[features] += weight * value * (inside - share) * total
+    return phi.T
 
 
 def tree_attributions(model, rows: DataFrame, keys: list[str], feature_cols: list[str],
@@ -163,7 +137,7 @@ def tree_attributions(model, rows: DataFrame, keys: list[str], feature_cols: lis
     def kernel(batches):
         for pdf in batches:
             x = pdf[names].to_numpy(dtype=np.float64)
-            phis = np.array([ensemble_shap(row, trees, weights) for row in x]).reshape(len(x), len(names))
+            phis = ensemble_shap(x, trees, weights)
             pred = base + phis.sum(axis=1)
             out = {k: np.repeat(pdf[k].to_numpy(), len(names)) for k in keys}
             out.update(feature=np.tile(names, len(x)), value=x.reshape(-1), phi=phis.reshape(-1),

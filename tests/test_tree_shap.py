@@ -46,9 +46,8 @@ def test_tree_shap_matches_brute_force():
     value = np.array([0, 0, 0, 1.0, -2.0, 4.0, 7.5])
     cover = np.array([100.0, 40.0, 60.0, 10.0, 30.0, 25.0, 35.0])
     tree = (left, right, feature, threshold, value, cover)
-    for x in ([0.0, 1.0, 9.0], [0.0, 2.0, 9.0], [1.0, 0.0, 0.0], [3.0, 5.0, 1.0]):
-        phi = np.zeros(3)
-        tree_shap.shap_tree(np.array(x), tree, phi)
+    rows = np.array([[0.0, 1.0, 9.0], [0.0, 2.0, 9.0], [1.0, 0.0, 0.0], [3.0, 5.0, 1.0], [0.5, 1.5, 2.5]])
+    for x, phi in zip(rows, tree_shap.ensemble_shap(rows, [tree], [1.0])):
         assert np.allclose(phi, _brute_force(tree, x, 3), atol=1e-12)
         assert math.isclose(tree_shap.expected_value(tree) + phi.sum(), _conditional(tree, x, {0, 1, 2}))
 

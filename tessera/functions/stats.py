@@ -1,9 +1,9 @@
 """Distributed statistics that must stay exact at any scale.
 
-* ``exact_medians``: exact (interpolated) medians of several columns.  Small
-  inputs use Spark's exact ``percentile``; large ones narrow the rank by
-  histogram passes until the bracket holds few enough values to read, so no
-  task or driver ever holds an unbounded set of values.
+* ``exact_medians``: exact (interpolated) medians of several columns.  Passes
+  over the table count values per histogram bucket and narrow each middle rank
+  to one bucket, until it is a single value.  No task or driver ever holds more
+  than the histograms.
 * ``position_rank``: a positional rank (1..n, no shared ranks) over the whole
   table without an unpartitioned window: rows are range-partitioned on the
   sort key, each partition is numbered locally, and partition offsets come
@@ -12,70 +12,69 @@
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
-# Inputs up to this many values per column use Spark's exact percentile, whose
-# buffer holds each distinct value once.
-EXACT_PERCENTILE_LIMIT = 2_000_000
-# A narrowed bracket is read to the driver once it holds at most this many values.
-BRACKET_COLLECT_LIMIT = 100_000
 HISTOGRAM_BUCKETS = 1024
 
 
-def _kth_smallest(df: DataFrame, col: str, k: int, n: int, lo: float, hi: float) -> float:
-    """The k-th smallest (0-based) non-null value of ``col`` by histogram narrowing."""
-    c = F.col(col)
-    pred = c.isNotNull()
-    offset = 0
-    count = n
-    while True:
-        if lo == hi:
-            return lo
-        if count <= BRACKET_COLLECT_LIMIT:
-            values = sorted(r[0] for r in df.where(pred).select(c).collect())
-            return values[k - offset]
-        width = hi - lo
-        bucket = F.least(F.floor((c - F.lit(lo)) / F.lit(width) * HISTOGRAM_BUCKETS),
-                         F.lit(HISTOGRAM_BUCKETS - 1)).cast("int")
-        hist = (df.where(pred).groupBy(bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
-                .orderBy("b").collect())
-        for row in hist:
-            if offset + row["n"] > k:
-                pred = pred & (bucket == F.lit(row["b"]))
-                count, lo, hi = row["n"], row["lo"], row["hi"]
-                break
-            offset += row["n"]
+@dataclass(frozen=True)
+class _Rank:
+    """A wanted rank (0-based) among the ``n`` values of a column that lie in ``low`` to ``high``."""
+
+    column: str
+    rank: int
+    n: int
+    low: float
+    high: float
+
+    @property
+    def value(self) -> float | None:
+        """The value at the rank, once the bounds tell it."""
+        return self.low if self.rank == 0 or self.low == self.high else self.high if self.rank == self.n - 1 else None
+
+    def bucket(self) -> Column:
+        value, buckets = F.col(self.column), F.lit(HISTOGRAM_BUCKETS)
+        place = F.floor((value - F.lit(self.low)) / F.lit(self.high - self.low) * buckets)
+        return F.when(value.between(self.low, self.high), F.least(place, buckets - 1))
+
+    def within(self, histogram: list[Row]) -> _Rank:
+        """The same rank in the one bucket that holds it."""
+        rank = self.rank
+        for row in sorted(histogram, key=lambda row: row["low"]):
+            if rank < row["n"]:
+                return _Rank(self.column, rank, row["n"], row["low"], row["high"])
+            rank -= row["n"]
+        raise ValueError(f"the values of {self.column} changed between two passes")
+
+
+def _narrowed(df: DataFrame, ranks: list[_Rank]) -> list[_Rank]:
+    """One pass over the table: every rank in a bucket of its histogram."""
+    places = F.array(*[F.struct(F.lit(i).alias("i"), rank.bucket().alias("bucket"),
+                                F.col(rank.column).alias("value")) for i, rank in enumerate(ranks)])
+    histograms = (df.select(F.inline(places)).where("bucket is not null").groupBy("i", "bucket")
+                  .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect())
+    return [rank.within([row for row in histograms if row["i"] == i]) for i, rank in enumerate(ranks)]
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Exact median of each column (mean of the two middle values for even counts)."""
-    stats = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(cols)],
-                   *[F.min(c).alias(f"lo_{i}") for i, c in enumerate(cols)],
-                   *[F.max(c).alias(f"hi_{i}") for i, c in enumerate(cols)]).first()
-    counts = [stats[f"n_{i}"] for i in range(len(cols))]
-    if max(counts, default=0) <= EXACT_PERCENTILE_LIMIT:
-        row = df.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(f"m_{i}")
-                       for i, c in enumerate(cols)]).first()
-        return {c: row[f"m_{i}"] for i, c in enumerate(cols)}
-    out: dict[str, float | None] = {}
-    for i, c in enumerate(cols):
-        n = counts[i]
-        if n == 0:
-            out[c] = None
-            continue
-        pos = (n - 1) * 0.5
-        k_lo, k_hi = math.floor(pos), math.ceil(pos)
-        lo, hi = stats[f"lo_{i}"], stats[f"hi_{i}"]
-        v_lo = _kth_smallest(df, c, k_lo, n, lo, hi)
-        v_hi = v_lo if k_hi == k_lo else _kth_smallest(df, c, k_hi, n, lo, hi)
-        out[c] = v_lo + (v_hi - v_lo) * (pos - k_lo)
-    return out
+    """Exact median of each column (mean of the two middle values for even counts).
+
+    Nulls and NaN do not count; a column without values has no median.
+    """
+    values = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols])
+    bounds = values.agg(*[F.struct(F.count(c), F.min(c), F.max(c)).alias(c) for c in cols]).first()
+    ranks = [_Rank(c, rank, *bounds[c]) for c in cols if bounds[c][0]
+             for rank in ((bounds[c][0] - 1) // 2, bounds[c][0] // 2)]
+    while unknown := [rank for rank in ranks if rank.value is None]:
+        ranks = [rank for rank in ranks if rank.value is not None] + _narrowed(values, unknown)
+    middle = {c: [rank.value for rank in ranks if rank.column == c] for c in cols}
+    return {c: sum(found) / 2 if found else None for c, found in middle.items()}
 
 
 def position_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
@@ -96,14 +95,9 @@ def position_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     tagged = ranged.withColumn("_rid", rid)
     part = F.shiftright(F.col("_rid"), 33)
     local = F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = sorted((r[0], r[1]) for r in
-                    tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect())
-    offsets, running = [], 0
-    for p, n in counts:
-        offsets.append((p, running))
-        running += n
-    if not offsets:
+    counts = {r[0]: r[1] for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect()}
+    if not counts:
         return ranged.withColumn(rank_col, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[F.lit(x) for pair in offsets for x in pair])
-    return (tagged.withColumn(rank_col, (offset_map[part] + local + F.lit(1)).cast("long"))
+    before = list(accumulate((counts.get(p, 0) for p in range(max(counts) + 1)), initial=0))
+    return (tagged.withColumn(rank_col, F.get(F.lit(before), part.cast("int")) + local + F.lit(1))
             .drop("_rid"))

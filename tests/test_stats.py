@@ -29,17 +29,15 @@ def test_position_rank_with_one_hot_tie(spark):
     assert [e for _, e in got] == [e for e, _ in expected]
 
 
-def test_exact_medians_small_and_narrowed(spark, monkeypatch):
+def test_exact_medians_by_narrowing(spark, monkeypatch):
     rnd = random.Random(3)
-    vals = [rnd.gauss(50, 20) for _ in range(4001)] + [None] * 10
-    even = vals[:4000]
-    df = spark.createDataFrame([(v, w) for v, w in zip(vals, even + [1.0] * 11)], "a double, b double")
-    want_a = statistics.median([v for v in vals if v is not None])
-    want_b = statistics.median([v for v in even + [1.0] * 11 if v is not None])
-    got = stats.exact_medians(df, ["a", "b"])
-    assert abs(got["a"] - want_a) < 1e-12 and abs(got["b"] - want_b) < 1e-12
-    monkeypatch.setattr(stats, "EXACT_PERCENTILE_LIMIT", 10)
-    monkeypatch.setattr(stats, "BRACKET_COLLECT_LIMIT", 50)
+    spread = [rnd.gauss(50, 20) for _ in range(4001)]
+    columns = {"odd": spread, "even": spread[:4000], "tied": [1.0] * 3000 + [2.0] * 1000, "two": [1.0, 4.0],
+               "one": [7.0], "none": [], "far": [-1e300, 0.0, 1e-300, 2e-300, 1e300]}
+    rows = [[values[i] if i < len(values) else (None, float("nan"))[i % 2] for values in columns.values()]
+            for i in range(4100)]
+    df = spark.createDataFrame(rows, ", ".join(f"{name} double" for name in columns))
+    expected = {name: statistics.median(values) if values else None for name, values in columns.items()}
+    assert stats.exact_medians(df, list(columns)) == expected
     monkeypatch.setattr(stats, "HISTOGRAM_BUCKETS", 8)
-    got = stats.exact_medians(df, ["a", "b"])
-    assert abs(got["a"] - want_a) < 1e-12 and abs(got["b"] - want_b) < 1e-12
+    assert stats.exact_medians(df, ["odd", "even"]) == {name: expected[name] for name in ("odd", "even")}

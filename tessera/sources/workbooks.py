@@ -2,10 +2,11 @@
 
 Workbooks arrive as a cell table ``(file, sheet, row, col, text)`` (see
 ``read_workbook_cells`` for turning ``.xlsx`` files into that table on the
-executors).  Everything after that is keyed by file: windows over the file
-find the sheet, the header row and the column holding each role, and a
-grouped pivot turns data rows into records.  No workbook is ever opened on
-the driver.
+executors).  Aggregates by row, then by file, find each workbook's sheet, header
+row and the column holding each role.  This layout, one row per file, is joined
+back to the cells, and a pivot grouped by row turns them into records.  So the
+rows of one large workbook spread over all tasks, and no workbook is ever
+opened on the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import xml.etree.ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_entity_code, parse_decimal
@@ -59,22 +60,33 @@ def _first_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFra
                                                                     for v in values])
 
 
-def _pivot_roles(body: DataFrame, role_cols: list[str], extra=()) -> DataFrame:
-    """One row per (file, row) below the header with the text of each role column.
+def _with_layout(cells: DataFrame, names_header: Column, default_header_row: int,
+                 roles: dict[str, Column]) -> DataFrame:
+    """The cells below the header of each file's first sheet, with what ``roles`` found in the header row.
 
-    ``body`` is already partitioned by file (its role columns come from windows
-    over the file), so grouping by (file, row) needs no further shuffle.
+    ``names_header`` and ``roles`` are aggregates over the cells of one row.  The
+    header is the first row that ``names_header`` holds for, else the default row.
     """
-    data = body.where(F.col("row") > F.col("header_row"))
+    fit = (F.when(F.col("_named"), 0).when(F.col("row") == default_header_row, 1).otherwise(2))
+    found = F.struct(F.col("sheet"), F.col("row").alias("header_row"), fit.alias("_fit"), *roles)
+    layout = (cells.groupBy("file", "sheet", "row")
+              .agg(names_header.alias("_named"), *[role.alias(name) for name, role in roles.items()])
+              .groupBy("file").agg(F.min_by(found, F.struct("sheet", fit, "row")).alias("_layout"))
+              .select("file", "_layout.*").where("_fit < 2").drop("_fit"))
+    return cells.join(layout, ["file", "sheet"]).where(F.col("row") > F.col("header_row"))
+
+
+def _pivot_roles(data: DataFrame, role_cols: list[str], extra=()) -> DataFrame:
+    """One row per (file, row) with the text of each role column."""
     aggs = [F.max(F.when(F.col("col") == F.col(r), F.col("text"))).alias(f"{r[:-4]}_text")
             for r in role_cols]
     aggs += [F.any_value(c).alias(c) for c in extra]
     return data.groupBy("file", "row").agg(*aggs)
 
 
-def _header_role(cond, header_row="header_row"):
-    """Leftmost column of the file's header row whose header text meets ``cond``."""
-    return F.min(F.when((F.col("row") == F.col(header_row)) & cond, F.col("col")))
+def _leftmost(cond: Column) -> Column:
+    """Leftmost column of a row whose text meets ``cond``."""
+    return F.min(F.when(cond, F.col("col")))
 
 
 def vintage_scores(cells: DataFrame, aliases: DataFrame,
@@ -86,30 +98,20 @@ def vintage_scores(cells: DataFrame, aliases: DataFrame,
     Per file: the first sheet (by name) whose upper-cased name contains the hint;
     the header row is the first row with a cell containing ``country`` (else row 4);
     the value column is the greatest all-digit year header in 2000..2030, which
-    gives the year, else the first header containing ``hdi`` (year 2022).  Sheet,
-    header row and column roles are windows over the file, so a workbook is
-    shuffled once however many roles it has.
+    gives the year, else the first header containing ``hdi`` (year 2022).
     """
-    wf = Window.partitionBy("file")
-    files = cells.where(F.col("file").startswith(file_prefix))
-    sheet = F.min(F.when(F.upper("sheet").contains(sheet_hint.upper()), F.col("sheet"))).over(wf)
-    body = files.withColumn("_sheet", sheet).where(F.col("sheet") == F.col("_sheet"))
-    header = F.coalesce(F.min(F.when(F.lower("text").contains(header_token), F.col("row"))).over(wf),
-                        F.lit(default_header_row))
-    body = body.withColumn("header_row", header)
+    sheets = cells.where(F.col("file").startswith(file_prefix) & F.upper("sheet").contains(sheet_hint.upper()))
     name = F.trim(F.col("text"))
     digits = F.when(name.rlike(r"^[0-9]+\z"), name.try_cast("int"))
-    at_header = F.col("row") == F.col("header_row")
-    year_hdr = F.when(at_header & digits.between(2000, 2030),
-                      F.struct(digits.alias("y"), (-F.col("col")).alias("neg_col")))
-    body = body.withColumns({
-        "country_col": _header_role(F.lower(name).contains("country")).over(wf),
-        "code_col": _header_role(F.upper(name).isin(*VINTAGE_CODE_HEADERS)).over(wf),
-        "_yh": F.max(year_hdr).over(wf),
-        "_hdi_col": _header_role(F.lower(name).contains("hdi")).over(wf),
+    body = _with_layout(sheets, F.bool_or(F.lower("text").contains(header_token)), default_header_row, {
+        "country_col": _leftmost(F.lower(name).contains("country")),
+        "code_col": _leftmost(F.upper(name).isin(*VINTAGE_CODE_HEADERS)),
+        "_newest": F.max(F.when(digits.between(2000, 2030),
+                                F.struct(digits.alias("year"), (-F.col("col")).alias("neg_col")))),
+        "_hdi_col": _leftmost(F.lower(name).contains("hdi")),
     }).withColumns({
-        "value_col": F.coalesce(-F.col("_yh.neg_col"), F.col("_hdi_col")),
-        "year": F.coalesce(F.col("_yh.y"), F.lit(fallback_year)),
+        "value_col": F.coalesce(-F.col("_newest.neg_col"), F.col("_hdi_col")),
+        "year": F.coalesce(F.col("_newest.year"), F.lit(fallback_year)),
     })
     data = _pivot_roles(body, ["country_col", "code_col", "value_col"], extra=("year",))
     resolved = _resolve_entity(data, aliases).withColumn("hdi_score", parse_decimal(F.col("value_text")))
@@ -133,10 +135,6 @@ def snapshot_scores(cells: DataFrame, aliases: DataFrame,
     Per file: the single data sheet (the first by name), header in row 0; each
     role is the leftmost header matching it.
     """
-    wf = Window.partitionBy("file")
-    files = cells.where(F.col("file").startswith(file_prefix))
-    body = (files.withColumn("_sheet", F.min("sheet").over(wf)).where(F.col("sheet") == F.col("_sheet"))
-            .withColumn("header_row", F.lit(0)))
     low = F.lower(F.trim(F.col("text")))
 
     def contains_all(tokens):
@@ -145,10 +143,11 @@ def snapshot_scores(cells: DataFrame, aliases: DataFrame,
             cond = cond & low.contains(t)
         return cond
 
-    roles = {"code_col": _header_role(F.upper(F.trim(F.col("text"))).isin(*SNAPSHOT_CODE_HEADERS)).over(wf),
-             "country_col": _header_role(low.contains("country")).over(wf)}
-    roles.update({f"{out}_col": _header_role(contains_all(tokens)).over(wf) for out, tokens in SNAPSHOT_SCORES})
-    data = _pivot_roles(body.withColumns(roles), list(roles))
+    roles = {"code_col": _leftmost(F.upper(F.trim(F.col("text"))).isin(*SNAPSHOT_CODE_HEADERS)),
+             "country_col": _leftmost(low.contains("country"))}
+    roles.update({f"{out}_col": _leftmost(contains_all(tokens)) for out, tokens in SNAPSHOT_SCORES})
+    body = _with_layout(cells.where(F.col("file").startswith(file_prefix)), F.lit(False), 0, roles)
+    data = _pivot_roles(body, list(roles))
     resolved = _resolve_entity(data, aliases)
     scores = [out for out, _ in SNAPSHOT_SCORES]
     resolved = resolved.withColumns({out: parse_decimal(F.col(f"{out}_text")) for out in scores})
@@ -208,7 +207,7 @@ CELL_SCHEMA = "file string, sheet string, row int, col int, text string"
 
 
 def read_workbook_cells(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Read ``.xlsx`` workbooks into the cell table, one file per task batch.
+    """Read ``.xlsx`` workbooks into the cell table, one frame per file.
 
     Files are loaded with the ``binaryFile`` source and parsed by ``mapInPandas``
     with the standard library zip and XML readers, so parsing runs on executors.
@@ -217,9 +216,8 @@ def read_workbook_cells(spark: SparkSession, path_glob: str) -> DataFrame:
 
     def parse(batches):
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(_xlsx_cells(path.rsplit("/", 1)[-1], bytes(content)))
-            yield pd.DataFrame(rows, columns=["file", "sheet", "row", "col", "text"])
+                yield pd.DataFrame(_xlsx_cells(path.rsplit("/", 1)[-1], bytes(content)),
+                                   columns=["file", "sheet", "row", "col", "text"])
 
     return files.mapInPandas(parse, CELL_SCHEMA)

@@ -7,7 +7,7 @@ contain no window operator (which would need all rows of a rank in one task).
 from __future__ import annotations
 
 from tessera.plans import queries as q
-from tessera.sources import ingest
+from tessera.sources import ingest, workbooks
 from tessera.sources.tables import read_source
 from tests.conftest import data_dir
 
@@ -27,6 +27,15 @@ def test_ingest_pushes_filters_and_stays_in_the_jvm(spark):
     assert "EqualTo(source,paged)" in plan
 
 
+def test_workbook_layout_does_not_gather_a_file_in_one_task(spark):
+    root = data_dir("sf0.001")
+    cells, aliases = read_source(spark, root, "workbook_cells"), read_source(spark, root, "entity_aliases")
+    for extract in (workbooks.vintage_scores, workbooks.snapshot_scores):
+        scores = extract(cells, aliases)
+        assert scores.count() > 0
+        assert "Window" not in _plan(scores)
+
+
 def test_global_rankings_use_no_window(spark):
     root = data_dir("sf0.01")
     for name in ("rank_latest", "score_sanity", "dashboard_reweighted_ranking", "peer_benchmark"):

@@ -24,8 +24,6 @@ from tessera.operators.revisions import CurrentValueTable
 from tessera.sources import ingest
 from tessera.sources.tables import INDICATOR_RECORDS, fingerprint
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def landed_files(spark: SparkSession, root: str, table: str = "indicator_records") -> tuple[str, str | None, str]:
     """Where a table's files lie, the pattern that selects them, and a name for the progress over them.

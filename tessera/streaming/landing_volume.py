@@ -1,10 +1,11 @@
 """Landing volume per indicator and landing day, counted from the record stream.
 
-Repeated landings of one record count once: the stream is de-duplicated on
-``record_id`` with state kept in the state store (RocksDB when the session
-has not chosen a provider), then counted per ``(indicator_code, day)`` in
-update mode.  Each micro-batch upserts its changed counts into a persistent
-table by batch id, so a restart after a stop neither loses nor double counts.
+A record may land again at any later time and must count once, so its id has to
+be remembered for good.  The ids are kept in a table partitioned by landing
+month, not in streaming state: each micro-batch adds its distinct ids, then
+counts only the months that it touched again.  Both tables are written by whole
+partitions, and the ids by batch id too, so a batch that is replayed after a
+stop replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -14,36 +15,52 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.revisions import CurrentValueTable
-from tessera.streaming.current_values import ROCKSDB, record_stream
+from tessera.streaming.current_values import record_stream
 
-KEYS = ("indicator_code", "day")
+RECORDS = "indicator_code string, day date, record_id bigint, usable boolean, month int, batch string"
+COUNTS = "indicator_code string, day date, records bigint, with_value bigint, month int"
 
 
-def landing_counts(stream: DataFrame) -> DataFrame:
-    """Distinct records and distinct records with a usable value per indicator and day."""
-    valid = F.col("value").isNotNull() & ~F.isnan("value")
-    return (stream.dropDuplicates(["record_id"])
-            .groupBy("indicator_code", F.to_date("fetched_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("records"), F.count_if(valid).alias("with_value")))
+def landed_records(records: DataFrame) -> DataFrame:
+    """Distinct record ids per indicator and day, with whether the record has a usable value."""
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    day = F.to_date("fetched_at")
+    return (records.groupBy("indicator_code", day.alias("day"), "record_id").agg(F.bool_or(usable).alias("usable"))
+            .withColumn("month", F.coalesce(F.year("day") * 100 + F.month("day"), F.lit(0))))
+
+
+def landing_counts(landed: DataFrame) -> DataFrame:
+    """Records, and records with a usable value, per indicator and day; an id counts once."""
+    once = landed.groupBy("month", "indicator_code", "day", "record_id").agg(F.bool_or("usable").alias("usable"))
+    return once.groupBy("month", "indicator_code", "day").agg(
+        F.count("record_id").alias("records"),
+        F.count_if(F.col("usable") & F.col("record_id").isNotNull()).alias("with_value"))
+
+
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows``; of the partitions that the table has, only those among them are replaced."""
+    (rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
 
 
 def run_landing_volume(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
                        pattern: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed file not yet consumed, then return the counts table."""
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    table = CurrentValueTable(spark, table_root, keys=KEYS, order=("records", "with_value"), values=())
-    counts = landing_counts(record_stream(spark, folder, pattern, files_per_trigger))
+    ids, counts = posixpath.join(table_root, "ids"), posixpath.join(table_root, "counts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=f"{posixpath.basename(checkpoint)}-batch-{batch_id}")
+        name = f"{posixpath.basename(checkpoint)}-{batch_id}"
+        _replace_partitions(landed_records(batch).withColumn("batch", F.lit(name)), ids, "month", "batch")
+        known = batch.sparkSession.read.schema(RECORDS).parquet(ids)
+        months = [row[0] for row in known.where(F.col("batch") == name).select("month").distinct().collect()]
+        _replace_partitions(landing_counts(known.where(F.col("month").isin(months))), counts, "month")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(apply)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    stream = record_stream(spark, folder, pattern, files_per_trigger)
+    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "indicator_code string, day date, records bigint, with_value bigint")
-    return current.select(*KEYS, "records", "with_value")
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(counts)
+    if not made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(made):
+        return spark.createDataFrame([], COUNTS).drop("month")
+    return spark.read.schema(COUNTS).parquet(counts).drop("month")

@@ -6,6 +6,9 @@ into an exception so a pipeline stops before writing downstream tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +55,12 @@ def check_observations(observations: DataFrame, first_year: int = FIRST_YEAR,
         ["rows", "key_format", "year_range"])
 
 
-def check_features(features_long: DataFrame) -> DataFrame:
-    """No feature null on every row and no infinite value (long feature table)."""
-    v = F.col("value")
-    per_feature = features_long.groupBy("feature").agg(F.count(v).alias("_nn"))
-    all_null = per_feature.agg(F.count_if(F.col("_nn") == 0)).scalar()
-    inf = features_long.agg(F.count_if(v.isin(float("inf"), float("-inf")))).scalar()
-    stats = features_long.sparkSession.range(1).select(all_null.alias("all_null"), inf.alias("infinite"))
-    return _long_checks(stats, ["all_null", "infinite"])
+def check_features(features: DataFrame, columns: list[str]) -> DataFrame:
+    """No feature null on every row and no infinite value, in one pass over the wide table."""
+    empty = [(F.count(c) == 0).cast("long") for c in columns]
+    infinite = [F.count_if(F.abs(c) == float("inf")) for c in columns]
+    return _long_checks(features.agg(reduce(add, empty).alias("all_null"), reduce(add, infinite).alias("infinite")),
+                        ["all_null", "infinite"])
 
 
 def check_scores(scores: DataFrame, spec: PanelSpec, score: str = "target_score",

@@ -45,6 +45,32 @@ def rank_latest(scores: DataFrame, names: DataFrame, spec: PanelSpec,
     return with_names(ranked, names, spec).select(spec.entity, "name", "score", "rank")
 
 
+def rank_mobility(scores: DataFrame, spec: PanelSpec, score: str = "target_score") -> DataFrame:
+    """Per entity: its ranks in its first and last scored period, their change, and its largest single move.
+
+    Ranks hold within a period, the best score first and ties by entity.  A
+    positive change or move is a climb; of equally large moves the earliest
+    counts.  An entity with one scored period has no move.  All periods are
+    ranked in one distributed sort, so no task holds a whole period.
+    """
+    e, p = spec.entity, spec.period
+    rows = position_rank(scores.where(F.col(score).isNotNull()).select(e, p, score),
+                         [F.col(p).asc(), F.col(score).desc(), F.col(e).asc()], "_place")
+    before = rows.groupBy(p).agg((F.min("_place") - 1).alias("_before"))
+    rank = F.col("_place") - F.col("_before")
+    series = Window.partitionBy(e).orderBy(p)
+    moves = (rows.join(before, p).select(e, p, rank.alias("rank"))
+             .withColumn("move", F.lag("rank").over(series) - F.col("rank")))
+    size = F.when(F.col("move").isNotNull(), F.struct(F.abs("move"), -F.col(p)))
+    return (moves.groupBy(e).agg(
+        F.min(p).alias("first_year"), F.max(p).alias("last_year"),
+        F.min_by("rank", p).alias("first_rank"), F.max_by("rank", p).alias("last_rank"),
+        F.max_by(F.struct("move", p), size).alias("_largest"))
+        .select(e, "first_year", "last_year", "first_rank", "last_rank",
+                (F.col("first_rank") - F.col("last_rank")).alias("rank_change"),
+                F.col("_largest.move").alias("largest_move"), F.col(f"_largest.{p}").alias("move_year")))
+
+
 def top_bottom(ranked: DataFrame, spec: PanelSpec, k: int = 10) -> DataFrame:
     """Best ``k`` (``top``) and worst ``k`` listed worst first (``bottom``)."""
     n = ranked.agg(F.max("rank")).scalar()

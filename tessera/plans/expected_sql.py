@@ -424,6 +424,14 @@ ORACLES.update({
     "score_history": _q(
         "SELECT s.entity, coalesce(e.name, s.entity) AS name, s.year, s.target_score AS score FROM scores s "
         "LEFT JOIN entities e ON e.entity = s.entity WHERE regexp_full_match(s.entity, '[A-Z]{3}')"),
+    "entity_rank_mobility": _q(
+        "SELECT entity, min(year) AS first_year, max(year) AS last_year, arg_min(rank, year) AS first_rank, "
+        "arg_max(rank, year) AS last_rank, arg_min(rank, year) - arg_max(rank, year) AS rank_change, "
+        "first(move ORDER BY abs(move) DESC NULLS LAST, year) AS largest_move, "
+        "first(CASE WHEN move IS NOT NULL THEN year END ORDER BY abs(move) DESC NULLS LAST, year) AS move_year FROM ("
+        "SELECT entity, year, rank, lag(rank) OVER (PARTITION BY entity ORDER BY year) - rank AS move FROM ("
+        "SELECT entity, year, row_number() OVER (PARTITION BY year ORDER BY target_score DESC, entity) AS rank "
+        "FROM scores WHERE target_score IS NOT NULL)) GROUP BY entity"),
     "explore_panel": _q(
         "SELECT coalesce(e.name, p.entity) AS name, p.entity, p.year, p.life_expectancy FROM panel_filled p "
         "LEFT JOIN entities e ON e.entity = p.entity WHERE p.entity = (SELECT trim(countryiso3code) "

@@ -104,7 +104,7 @@ def refresh_full_rebuild(spark: SparkSession, root: str, out_root: str | None =
     scores = run.stage("scores/index", lambda: index.score_index(filled, spec, index_spec))
     run.stage("features/scored", lambda: index.attach_scores(features, scores, spec))
 
-    quality.enforce(quality.check_features(feat.features_long(features, spec)), "features")
+    quality.enforce(quality.check_features(features, feat.feature_columns(features, spec)), "features")
     quality.enforce(quality.check_scores(scores, spec), "scores")
     if report is not None:
         report.extend(run.computed)

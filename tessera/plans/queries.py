@@ -281,6 +281,12 @@ def score_history(spark, root):
     return ranking.score_history(ranking.nations(st.scores, st.spec), st.entities, st.spec)
 
 
+def entity_rank_mobility(spark, root):
+    """How far did each entity climb or fall from its first to its last scored year, and in one year?"""
+    st = _stages(spark, root)
+    return ranking.rank_mobility(st.scores, st.spec)
+
+
 def explore_panel(spark, root):
     """The filled panel of the busiest nation, name first; exported as CSV, with its row count beside it."""
     st = _stages(spark, root)
@@ -334,6 +340,12 @@ def bootstrap_bands(spark, root):
     return forecast.bootstrap_bands(st.trend_input, st.spec)
 
 
+def forecast_band_coverage(spark, root):
+    """How many held-out scores fall inside the bands refitted on earlier years?"""
+    st = _stages(spark, root)
+    return forecast.band_coverage(st.trend_input, st.spec)
+
+
 def backtest_trend(spark, root):
     st = _stages(spark, root)
     return forecast.backtest_trend(st.trend_input, st.spec)
@@ -580,7 +592,7 @@ def check_raw(spark, root):
 
 def check_features(spark, root):
     st = _stages(spark, root)
-    return quality.check_features(feat.features_long(st.features, st.spec))
+    return quality.check_features(st.features, feat.feature_columns(st.features, st.spec))
 
 
 def check_scores(spark, root):

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_decimal
-from tessera.operators import evaluation, fill, forecast, index, panel, profiles, routes
+from tessera.operators import evaluation, fill, forecast, index, panel, profiles, quality, ranking, routes, sketches
 from tessera.operators.features import rate_of_change
 from tessera.sources.tables import PROFILES
 from tessera.spec import IndexSpec, PanelSpec, Pillar
@@ -148,3 +148,29 @@ def test_exchange_quotes(spark, rate, direction, quote):
     cur = {"name": "Crown", "code": "CRN", "symbol": "c", "approx_usd_rate": rate}
     r = profiles.exchange_quotes(_profile(spark, currency=cur)).first()
     assert (r["direction"], r["quote"]) == (direction, quote)
+
+
+def test_feature_gate_counts_empty_and_infinite_features(spark):
+    df = spark.createDataFrame([(1.0, None, float("inf"), 1), (None, None, float("-inf"), 2)],
+                               "a double, b double, c double, d int")
+    assert [tuple(r) for r in quality.check_features(df, ["a", "b", "c", "d"]).collect()] == [
+        ("all_null", 1, False), ("infinite", 2, False)]
+    assert all(r.passed for r in quality.check_features(df, ["a", "d"]).collect())
+
+
+def test_rank_mobility_takes_the_earliest_of_equal_moves(spark):
+    scores = {"A": [3, 1, 3, 3], "B": [2, 2, 2, 2], "C": [1, 3, 1, None], "D": [None, None, None, 9]}
+    df = spark.createDataFrame([(e, 2000 + i, None if v is None else float(v))
+                                for e, values in scores.items() for i, v in enumerate(values)],
+                               "entity string, year int, target_score double")
+    assert sorted(tuple(r) for r in ranking.rank_mobility(df, SPEC).collect()) == [
+        ("A", 2000, 2003, 1, 2, -1, -2, 2001), ("B", 2000, 2003, 2, 3, -1, -1, 2003),
+        ("C", 2000, 2002, 3, 3, 0, 2, 2001), ("D", 2003, 2003, 1, 1, 0, None, None)]
+
+
+def test_sketches_stay_within_their_error_bounds(spark):
+    df = spark.range(40_000).selectExpr("id % 2 AS g", "id % 9000 AS entity", "cast(id AS double) AS value")
+    for row in sketches.approx_distinct_per_group(df, "g", "entity").collect():
+        assert abs(row.entities - 4500) <= 0.05 * 4500
+    for row in sketches.approx_quantiles_per_group(df, "g", "value").collect():
+        assert abs(row.p50 - 20_000) <= 10 and abs(row.p90 - 36_000) <= 10

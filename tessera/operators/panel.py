@@ -80,6 +80,23 @@ def missingness_profile(panel: DataFrame, spec: PanelSpec) -> DataFrame:
                        mean_share.alias("mean_null_share"))
 
 
+def indicator_freshness(landed: DataFrame, catalog: DataFrame, period: str = "year") -> DataFrame:
+    """Per catalog source and indicator: the latest period with a value, when its first value landed, and the lag.
+
+    ``landed`` has one row per valid value: ``source, indicator, period, landed_at``.
+    The lag counts days from the period's 1 January.  Indicators without values
+    keep their row, with nulls.
+    """
+    keys = ["source", "indicator"]
+    first = landed.groupBy(*keys, period).agg(F.min("landed_at").alias("landed_at"))
+    latest = first.groupBy(*keys).agg(F.max(period).alias("latest_year"),
+                                      F.max_by("landed_at", period).alias("landed_at"))
+    rows = catalog.select("source", F.col("column_name").alias("indicator")).distinct()
+    start = F.make_date(F.col("latest_year"), F.lit(1), F.lit(1))
+    return rows.join(latest, keys, "left").select(
+        *keys, "latest_year", "landed_at", F.date_diff(F.to_date("landed_at"), start).alias("lag_days"))
+
+
 def source_coverage(sources: dict[str, DataFrame], panel_entities: DataFrame,
                     entity: str = "entity") -> DataFrame:
     """Rows per (source, entity) and whether the entity made it into the panel."""

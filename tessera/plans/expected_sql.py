@@ -69,7 +69,7 @@ paged AS (
     AND r.value IS NOT NULL AND NOT isnan(r.value)),
 odata AS (
   SELECT g.fact_id, g.spatial_dim AS entity, c.column_name AS indicator, g.time_dim AS year,
-         g.dim1, g.numeric_value AS value
+         g.dim1, g.numeric_value AS value, g.date_modified
   FROM gho_facts g
   JOIN (SELECT DISTINCT indicator_code, column_name FROM indicator_catalog WHERE source = 'odata') c
     ON g.indicator_code = c.indicator_code
@@ -107,7 +107,7 @@ v_rows AS (
   FROM v_body b JOIN v_cols v ON b.file = v.file AND b.row > v.header_row
   GROUP BY b.file, b.row),
 vintage AS (
-  SELECT entity, year::INTEGER AS year, hdi_score FROM (
+  SELECT entity, year::INTEGER AS year, hdi_score, file FROM (
     SELECT {_resolved('code_text', 'country_text')} AS entity, year, {_num('value_text')} AS hdi_score, file, row
     FROM v_rows LEFT JOIN entity_aliases a ON a.alias = trim(v_rows.country_text))
   WHERE entity IS NOT NULL
@@ -137,7 +137,8 @@ s_rows AS (
   FROM s_body b JOIN s_roles r ON b.file = r.file AND b.row > 0
   GROUP BY b.file, b.row),
 snapshot AS (
-  SELECT entity, 2024 AS year, epi_score, air_quality_score, ecosystem_vitality_score, water_sanitation_score
+  SELECT entity, 2024 AS year, epi_score, air_quality_score, ecosystem_vitality_score, water_sanitation_score,
+         file
   FROM (
     SELECT {_resolved('code_text', 'country_text')} AS entity,
            {_num('epi_text')} AS epi_score, {_num('air_text')} AS air_quality_score,
@@ -326,7 +327,7 @@ ORACLES.update({
     "ingest_gho_facts": _q("SELECT fact_id, entity, indicator, year, dim1, value FROM odata"),
     "ingest_entity_registry": _q("SELECT entity, name, region_id FROM entities"),
     "ingest_vintage_workbook": _q("SELECT entity, year, hdi_score FROM vintage"),
-    "ingest_snapshot_workbook": _q("SELECT * FROM snapshot"),
+    "ingest_snapshot_workbook": _q("SELECT * EXCLUDE (file) FROM snapshot"),
     "coerce_numeric": f"SELECT file, sheet, row, col, {_num('text')} AS value FROM workbook_cells",
     "filter_scope": _q("SELECT record_id, entity, indicator, year, value FROM paged "
                        "WHERE year BETWEEN 2010 AND 2020 AND regexp_full_match(entity, '[A-Z]{3}')"),
@@ -355,6 +356,20 @@ ORACLES.update({
         "SELECT 'paged' AS source, entity FROM paged UNION ALL SELECT 'odata', entity FROM odata "
         "UNION ALL SELECT 'vintage', entity FROM vintage UNION ALL SELECT 'snapshot', entity FROM snapshot) "
         "GROUP BY source, entity"),
+    "indicator_freshness": _q(
+        "SELECT c.source, c.indicator, l.year AS latest_year, l.landed_at, "
+        "date_diff('day', make_date(l.year, 1, 1), CAST(l.landed_at AS DATE)) AS lag_days "
+        "FROM (SELECT DISTINCT source, column_name AS indicator FROM indicator_catalog) c LEFT JOIN ("
+        "SELECT source, indicator, year, min(landed_at) AS landed_at FROM ("
+        "SELECT 'paged' AS source, indicator, year, fetched_at AS landed_at FROM paged "
+        "UNION ALL SELECT 'odata', indicator, year, date_modified FROM odata "
+        "UNION ALL SELECT 'vintage', 'hdi_score', year, landed_at FROM vintage LEFT JOIN workbook_files USING (file) "
+        "WHERE hdi_score IS NOT NULL "
+        "UNION ALL SELECT 'snapshot', indicator, year, landed_at FROM ("
+        "UNPIVOT snapshot ON epi_score, air_quality_score, ecosystem_vitality_score, water_sanitation_score "
+        "INTO NAME indicator VALUE value) LEFT JOIN workbook_files USING (file)) GROUP BY source, indicator, year "
+        "QUALIFY row_number() OVER (PARTITION BY source, indicator ORDER BY year DESC) = 1) l "
+        "ON c.source = l.source AND c.indicator = l.indicator"),
     "revision_drift": _q(
         "SELECT indicator, count(*) AS revised_keys, avg(abs(lv - fv)) AS mean_abs_change FROM ("
         "SELECT indicator, count(DISTINCT record_id) AS n, "

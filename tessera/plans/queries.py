@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tessera.sources import ingest, tables
 from tessera.sources.tables import read_landed, read_source, write_table
 from tessera.sources.workbooks import coerce_cells
 from tessera.streaming import current_values, landing_volume
-from tessera.spec import PILLAR_WEIGHTS
+from tessera.spec import PILLAR_WEIGHTS, SNAPSHOT_MEASURES, VINTAGE_MEASURES
 
 SPEC_WEIGHTS = {f"pillar_{k}": v for k, v in PILLAR_WEIGHTS.items()}
 # Caller weights of the dashboard rescoring example (pillar columns).
@@ -64,7 +65,7 @@ def ingest_gho_facts(spark, root):
     """Validated OData facts per fact (breakdowns kept); rejects quarantined."""
     st = _stages(spark, root)
     _write_and_read(spark, root, "quarantine/gho_facts", st.odata.rejected)
-    return _write_and_read(spark, root, "observations/odata", st.odata.kept)
+    return _write_and_read(spark, root, "observations/odata", st.odata.kept.drop("date_modified"))
 
 
 def ingest_entity_registry(spark, root):
@@ -73,11 +74,11 @@ def ingest_entity_registry(spark, root):
 
 
 def ingest_vintage_workbook(spark, root):
-    return _stages(spark, root).vintage
+    return _stages(spark, root).vintage.drop("file")
 
 
 def ingest_snapshot_workbook(spark, root):
-    return _stages(spark, root).snapshot
+    return _stages(spark, root).snapshot.drop("file")
 
 
 def coerce_numeric(spark, root):
@@ -153,6 +154,22 @@ def source_coverage_report(spark, root):
                                  st.paged.kept)
 
 
+def indicator_freshness(spark, root):
+    """How recent is each source's latest year of an indicator, and how late did it land?"""
+    st = _stages(spark, root)
+    columns = ["source", "indicator", "year", "landed_at"]
+    parts = [st.paged.kept.withColumns({"source": F.lit("paged"), "landed_at": F.col("fetched_at")}),
+             st.odata.kept.withColumns({"source": F.lit("odata"), "landed_at": F.col("date_modified")})]
+    files = read_source(spark, root, "workbook_files").groupBy("file").agg(F.min("landed_at").alias("landed_at"))
+    for source, scores, measures in (("vintage", st.vintage, VINTAGE_MEASURES),
+                                     ("snapshot", st.snapshot, SNAPSHOT_MEASURES)):
+        values = scores.unpivot(["file", "year"], list(measures), "indicator", "value").where("value is not null")
+        parts.append(values.select("file", "year", "indicator").distinct().join(files, "file", "left")
+                     .withColumn("source", F.lit(source)))
+    return panel.indicator_freshness(reduce(DataFrame.unionByName, [part.select(*columns) for part in parts]),
+                                     st.catalog)
+
+
 def revision_drift(spark, root):
     return revisions.revision_drift(_stages(spark, root).paged.kept)
 
@@ -539,8 +556,7 @@ def score_batch(spark, root):
     path = output_path(spark, posixpath.join(_root_key(root), "models", "boosted"))
     models.persist_model(fitted, features, params, metrics, path)
     loaded, order = models.load_model(spark, path)
-    return _predictions(loaded, st.model_features.join(
-        st.model_scores.select(*st.spec.keys, models.LABEL), st.spec.keys), st.spec)
+    return _predictions(loaded, raw.select(*st.spec.keys, models.LABEL, *order), st.spec)
 
 
 def tree_attributions(spark, root):

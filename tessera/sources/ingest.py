@@ -96,7 +96,7 @@ def validate_indicator_records(records: DataFrame, entities: DataFrame,
 
 def validate_gho_facts(facts: DataFrame, entities: DataFrame, catalog: DataFrame,
                        first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> Validated:
-    """OData facts -> ``(fact_id, entity, indicator, year, dim1, value)``, one row per fact.
+    """OData facts -> ``(fact_id, entity, indicator, year, dim1, value, date_modified)``, one row per fact.
 
     Kept when the fact is a ``COUNTRY`` fact whose code (as sent) is a registry
     entity, the year is in range, the value is neither null nor NaN and the code
@@ -118,7 +118,7 @@ def validate_gho_facts(facts: DataFrame, entities: DataFrame, catalog: DataFrame
     flagged = joined.withColumn("reason", reason)
     kept = (flagged.where(F.col("reason").isNull())
             .select("fact_id", F.col("spatial_dim").alias("entity"), "indicator",
-                    F.col("time_dim").alias("year"), "dim1", value.alias("value")))
+                    F.col("time_dim").alias("year"), "dim1", value.alias("value"), "date_modified"))
     rejected = flagged.where(F.col("reason").isNotNull()).select(*facts.columns, "reason")
     return Validated(kept, rejected)
 

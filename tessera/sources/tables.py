@@ -35,6 +35,9 @@ ENTITY_REGISTRY = _struct(
 
 WORKBOOK_CELLS = _struct(("file", _S), ("sheet", _S), ("row", _I), ("col", _I), ("text", _S))
 
+WORKBOOK_FILES = _struct(("landing_id", _L), ("file", _S), ("landed_at", T.TimestampNTZType()),
+                         ("size_bytes", _L))
+
 ENTITY_ALIASES = _struct(("alias", _S), ("code", _S))
 
 INDICATOR_CATALOG = _struct(
@@ -73,6 +76,7 @@ SCHEMAS = {
     "gho_facts": GHO_FACTS,
     "entity_registry": ENTITY_REGISTRY,
     "workbook_cells": WORKBOOK_CELLS,
+    "workbook_files": WORKBOOK_FILES,
     "entity_aliases": ENTITY_ALIASES,
     "indicator_catalog": INDICATOR_CATALOG,
     "profiles": PROFILES,

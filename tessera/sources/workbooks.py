@@ -93,7 +93,7 @@ def vintage_scores(cells: DataFrame, aliases: DataFrame,
                    file_prefix: str = "dev_annex_", sheet_hint: str = "HDI",
                    header_token: str = "country", default_header_row: int = 4,
                    fallback_year: int = VINTAGE_FALLBACK_YEAR) -> DataFrame:
-    """Latest-vintage development index per entity: ``(entity, year, hdi_score)``.
+    """Latest-vintage development index per entity: ``(entity, year, hdi_score, file)``.
 
     Per file: the first sheet (by name) whose upper-cased name contains the hint;
     the header row is the first row with a cell containing ``country`` (else row 4);
@@ -115,8 +115,8 @@ def vintage_scores(cells: DataFrame, aliases: DataFrame,
     })
     data = _pivot_roles(body, ["country_col", "code_col", "value_col"], extra=("year",))
     resolved = _resolve_entity(data, aliases).withColumn("hdi_score", parse_decimal(F.col("value_text")))
-    return _first_per_key(resolved, ["entity", "year"], ["hdi_score"]).select(
-        "entity", F.col("year").cast("int").alias("year"), "hdi_score")
+    return _first_per_key(resolved, ["entity", "year"], ["hdi_score", "file"]).select(
+        "entity", F.col("year").cast("int").alias("year"), "hdi_score", "file")
 
 
 # Snapshot score columns: output name and the substrings its header must contain.
@@ -130,7 +130,7 @@ SNAPSHOT_SCORES = (
 
 def snapshot_scores(cells: DataFrame, aliases: DataFrame,
                     file_prefix: str = "env_snapshot_", year: int = SNAPSHOT_YEAR) -> DataFrame:
-    """Environmental snapshot scores per entity, stamped with ``year``.
+    """Environmental snapshot scores per entity, stamped with ``year``, and the file they came from.
 
     Per file: the single data sheet (the first by name), header in row 0; each
     role is the leftmost header matching it.
@@ -151,8 +151,8 @@ def snapshot_scores(cells: DataFrame, aliases: DataFrame,
     resolved = _resolve_entity(data, aliases)
     scores = [out for out, _ in SNAPSHOT_SCORES]
     resolved = resolved.withColumns({out: parse_decimal(F.col(f"{out}_text")) for out in scores})
-    return (_first_per_key(resolved, ["entity"], scores)
-            .select("entity", F.lit(year).cast("int").alias("year"), *scores))
+    return (_first_per_key(resolved, ["entity"], [*scores, "file"])
+            .select("entity", F.lit(year).cast("int").alias("year"), *scores, "file"))
 
 
 # --- .xlsx files to cells, parsed inside executor tasks ----------------------------

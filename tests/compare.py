@@ -9,7 +9,7 @@ import posixpath
 import duckdb
 import pandas as pd
 
-TABLES = ("indicator_records", "gho_facts", "entity_registry", "workbook_cells", "entity_aliases",
+TABLES = ("indicator_records", "gho_facts", "entity_registry", "workbook_cells", "workbook_files", "entity_aliases",
           "indicator_catalog", "profiles")
 
 
@@ -22,7 +22,7 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

@@ -72,14 +72,75 @@ def _card(value: str, turn: Callable[[int, int, str], int]) -> str | None:
     return _into(value, number + check_digit(number))
 
 
+#: Numbers divided by single spaces or hyphens; a card may stand anywhere among them.
+NUMBERS = re.compile(r"(?<![\w.])\d++(?:[ -]\d++(?!\w))*+(?!\w)", re.ASCII)
+#: Lengths of cards, the usual ones first.
+CARD_LENGTHS = (16, 15, 14, 13, 19, 18, 17)
+
+
+def _card_ends(groups: list[re.Match], first: int) -> list[int]:
+    """Where a card that begins with group ``first`` may end, as group numbers, the likeliest first.
+
+    Cards among other numbers begin with 2 to 6 and have groups of four digits or
+    more, but for the last; a card that is alone may be divided in any way.
+    """
+    ends, length = {}, 0
+    for last in range(first, len(groups)):
+        length += len(groups[last][0])
+        if length > max(CARD_LENGTHS):
+            break
+        alone = first == 0 and last == len(groups) - 1
+        if alone or groups[first][0][0] in "23456" and all(len(g[0]) >= 4 for g in groups[first:max(last, first + 1)]):
+            ends[length] = last
+    return [ends[length] for length in CARD_LENGTHS if length in ends]
+
+
+def _cards(numbers: str, turn: Callable[[int, int, str], int]) -> tuple[str, int]:
+    """The numbers with their cards replaced, and how many cards there were."""
+    groups, parts, done, first, count = list(re.finditer(r"\d+", numbers)), [], 0, 0, 0
+    while first < len(groups):
+        start, following = groups[first].start(), first + 1
+        for last in _card_ends(groups, first):
+            if card := _card(numbers[start:groups[last].end()], turn):
+                parts += [numbers[done:start], card]
+                done, following, count = groups[last].end(), last + 1, count + 1
+                break
+        first = following
+    return "".join([*parts, numbers[done:]]), count
+
+
+#: Country codes: one digit, two digits, or three.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})", re.ASCII)
+#: The most digits behind the country code; 15 with the code where a country is not listed.
+PHONE_DIGITS = {
+    **dict.fromkeys(("45", "47", "65", "852"), 8),
+    **dict.fromkeys(("27", "31", "32", "33", "34", "36", "40", "41", "46", "48", "51", "61", "66", "351", "353",
+                     "380", "420", "966", "971", "972"), 9),
+    **dict.fromkeys(("1", "7", "20", "30", "44", "52", "57", "63", "64", "81", "82", "84", "90", "91", "92"), 10),
+    **dict.fromkeys(("39", "49", "55", "86"), 11),
+}
+
+
+def _phone_alone(value: str) -> str:
+    """A phone number without the numbers that follow it: whole groups, as many as its country's format holds."""
+    if not (country := COUNTRY.match(value)):
+        return value
+    code = country[0][1:]
+    most = len(code) + PHONE_DIGITS.get(code, 15 - len(code))
+    ends = [group.end() for group in re.finditer(r"\d+\)?", value) if len(_digits(value[:group.end()])) <= most]
+    return value[:ends[-1]] if ends else value
+
+
 def _phone(value: str, turn: Callable[[int, int, str], int]) -> str | None:
-    """Phone numbers keep their country code: the digits before the first gap."""
-    digits = _digits(value)
-    country = _digits(re.match(r"\+\d{1,3}", value)[0])
-    body = digits[len(country):]
-    if not 7 <= len(body) <= 14:
+    """Phone numbers keep their country code."""
+    digits, country = _digits(value), COUNTRY.match(value)
+    if not country:
+        return None
+    code = country[0][1:]
+    body = digits[len(code):]
+    if not 7 <= len(body) <= PHONE_DIGITS.get(code, 14):
         return None
-    return _into(value, country + f"{turn(int(body), 10 ** len(body), 'phone ' + country):0{len(body)}d}")
+    return _into(value, code + f"{turn(int(body), 10 ** len(body), 'phone ' + code):0{len(body)}d}")
 
 
 def _address(value: str, turn: Callable[[int, int, str], int]) -> str | None:
@@ -140,6 +201,7 @@ def _secret(value: str, turn: Callable[[int, int, str], int]) -> str | None:
 
 
 #: Kind, pattern, and the function that gives a value's pseudonym, or None for a look-alike.
+#: Cards are looked for afterwards, in the text between these values.
 KINDS = (
     ("mail", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
     ("access_key", r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])", _access_key),
@@ -147,7 +209,6 @@ KINDS = (
     ("phone", r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}(?!\w)", _phone),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
     ("date", r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])", _date),
-    ("card", r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)", _card),
 )
 ANY_KIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS), re.ASCII)
 #: Every value has one of these: text between them is skipped quickly.
@@ -172,15 +233,28 @@ class Pseudonymiser:
     def replace(self, text: str) -> tuple[str, dict[str, int]]:
         """The text with pseudonyms, and how many values of each kind it had."""
         counts: dict[str, int] = {}
+        if not HINT.search(text):
+            return text, counts
 
-        def pseudonym(match: re.Match) -> str:
-            found = PSEUDONYM[match.lastgroup](match[0], self._turn)
-            if found is None:
+        def cards(match: re.Match) -> str:
+            if len(match[0]) < min(CARD_LENGTHS):
                 return match[0]
-            counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
+            found, count = _cards(match[0], self._turn)
+            if count:
+                counts["card"] = counts.get("card", 0) + count
             return found
 
-        return (ANY_KIND.sub(pseudonym, text) if HINT.search(text) else text), counts
+        parts, done, at = [], 0, 0
+        while match := ANY_KIND.search(text, at):
+            kind, value = match.lastgroup, match[0]
+            if kind == "phone":
+                value = _phone_alone(value)
+            at = match.start() + len(value)
+            if (found := PSEUDONYM[kind](value, self._turn)) is not None:
+                counts[kind] = counts.get(kind, 0) + 1
+                parts += [NUMBERS.sub(cards, text[done:match.start()]), found]
+                done = at
+        return "".join([*parts, NUMBERS.sub(cards, text[done:])]), counts
 
 
 @lru_cache(maxsize=2)
@@ -196,7 +270,7 @@ def pseudonymise(docs: DataFrame, key: bytes, back: bool = False, *,
     rows get the same text each.  ``back`` restores the original values.
     """
     Pseudonymiser(key, back)  # a wrong key fails here, not in a task
-    kinds = [kind for kind, _, _ in KINDS]
+    kinds = [*PSEUDONYM, "card"]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replace = _pseudonymiser(key, back).replace

@@ -131,6 +131,15 @@ def _phone_alone(value: str) -> str:
     return value[:ends[-1]] if ends else value
 
 
+def _other_phone(body: str, code: str, turn: Callable[[int, int, str], int]) -> str:
+    """The pseudonym of the digits behind a code; a first 0 has a meaning, so it neither comes nor goes."""
+    found = body
+    while True:
+        found = f"{turn(int(found), 10 ** len(body), 'phone ' + code):0{len(body)}d}"
+        if (found[0] == "0") == (body[0] == "0"):
+            return found
+
+
 def _phone(value: str, turn: Callable[[int, int, str], int]) -> str | None:
     """Phone numbers keep their country code."""
     digits, country = _digits(value), COUNTRY.match(value)
@@ -140,7 +149,7 @@ def _phone(value: str, turn: Callable[[int, int, str], int]) -> str | None:
     body = digits[len(code):]
     if not 7 <= len(body) <= PHONE_DIGITS.get(code, 14):
         return None
-    return _into(value, code + f"{turn(int(body), 10 ** len(body), 'phone ' + code):0{len(body)}d}")
+    return _into(value, code + _other_phone(body, code, turn))
 
 
 def _address(value: str, turn: Callable[[int, int, str], int]) -> str | None:
@@ -155,14 +164,80 @@ def _address(value: str, turn: Callable[[int, int, str], int]) -> str | None:
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
+def _other_day(day: date, turn: Callable[[int, int, str], int], tweak: str,
+               fits: Callable[[date], bool] = lambda day: True) -> date | None:
+    """The pseudonym of a day of 1900 to 2099 among the days that fit the same format."""
+    number, size = day.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1
+    if not 0 <= number < size:
+        return None
+    while True:
+        number = turn(number, size, tweak)
+        if fits(found := date.fromordinal(_FIRST_DAY + number)):
+            return found
+
+
 def _date(value: str, turn: Callable[[int, int, str], int]) -> str | None:
-    """ISO dates of 1900 to 2099 that exist."""
+    """Dates that exist, year first."""
     try:
-        day = date.fromisoformat(value).toordinal() - _FIRST_DAY
+        day = _other_day(date.fromisoformat(value.replace("/", "-")), turn, "date")
     except ValueError:
         return None
-    size = _LAST_DAY - _FIRST_DAY + 1
-    return date.fromordinal(_FIRST_DAY + turn(day, size, "date")).isoformat() if 0 <= day < size else None
+    return day and day.isoformat().replace("-", value[4])
+
+
+def _short_date(value: str, turn: Callable[[int, int, str], int]) -> str | None:
+    """Dates with the year last: month first where that is a date, else day first; widths stay."""
+    first, second, year = re.split("[/.-]", value)
+
+    def parts(day: date, month_first: bool) -> tuple[int, int]:
+        return (day.month, day.day) if month_first else (day.day, day.month)
+
+    month_first = int(first) <= 12
+    month, number = (first, second) if month_first else (second, first)
+    try:
+        day = date(int(year), int(month), int(number))
+    except ValueError:
+        return None
+
+    def fits(day: date) -> bool:
+        widths = zip(parts(day, month_first), (first, second))
+        return (month_first or day.day > 12) and all(part < 10 ** len(old) for part, old in widths)
+
+    if found := _other_day(day, turn, f"date {month_first} {len(first)} {len(second)}", fits):
+        new = parts(found, month_first)
+        return f"{new[0]:0{len(first)}d}{value[len(first)]}{new[1]:0{len(second)}d}{value[-5]}{found.year}"
+    return None
+
+
+MONTHS = ("January February March April May June July August September October November December").split()
+
+
+def _named_date(value: str, turn: Callable[[int, int, str], int]) -> str | None:
+    """Dates with the month's English name, in full or as three letters; a day of one digit stays one."""
+    name = re.search("[A-Za-z]{3,}", value)[0]
+    number, year = re.findall(r"\d+", value)
+    month = [known[:3].lower() for known in MONTHS].index(name[:3].lower()) + 1
+    short = len(name) == 3 and month != 5  # May is its own short form and counts as a full name
+    try:
+        day = date(int(year), month, int(number))
+    except ValueError:
+        return None
+    found = _other_day(day, turn, f"date {short} {len(number)}",
+                       lambda day: day.day < 10 ** len(number) and not (short and day.month == 5))
+    if not found:
+        return None
+    written = MONTHS[found.month - 1][:3 if short else None]
+    written = written.upper() if name.isupper() else written.lower() if name.islower() else written
+    new = iter((f"{found.day:0{len(number)}d}", str(found.year)))
+    return re.sub(r"\d+", lambda _: next(new), value.replace(name, written))
+
+
+def _national_phone(value: str, turn: Callable[[int, int, str], int]) -> str | None:
+    """Phone numbers without a country code; ten digits are permuted as behind +1, a leading 0 stays."""
+    digits = _digits(value)
+    code, body = ("0", digits[1:]) if re.match(r"\(?0", value) else ("1", digits[-10:])
+    lead = digits[:len(digits) - len(body)]
+    return _into(value, lead + _other_phone(body, code, turn))
 
 
 def _symbols(value: str, turn: Callable[[int, int, str], int], tweak: str) -> str:
@@ -200,6 +275,7 @@ def _secret(value: str, turn: Callable[[int, int, str], int]) -> str | None:
     return name + _symbols(secret, turn, "secret")
 
 
+MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" if name[3:] else name for name in MONTHS)
 #: Kind, pattern, and the function that gives a value's pseudonym, or None for a look-alike.
 #: Cards are looked for afterwards, in the text between these values.
 KINDS = (
@@ -207,12 +283,22 @@ KINDS = (
     ("access_key", r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])", _access_key),
     ("secret", r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9]{12,}", _secret),
     ("phone", r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}(?!\w)", _phone),
+    ("national_phone", r"(?<![\w.+-])(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}"
+                       # groups of four digits may belong to a card
+                       r"|(?:\(0\d{2,4}\)|0\d\d|(?<!\d{4}[ -])0\d{3}|0\d{4})[ /-]\d{3,4}[ -]?\d{3,4})(?!\w|[.-]\d)",
+     _national_phone),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
-    ("date", r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])", _date),
+    ("date", r"(?<![\w/-])(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d(?:(?=[Tt]\d\d)|(?![\w/-]))", _date),
+    ("short_date", r"(?<![\w/.-])\d\d?(?:/\d\d?/|\.\d\d?\.|-\d\d?-)(?:19|20)\d\d(?![\w/-]|\.\d)",
+     _short_date),
+    ("named_date", rf"(?<![\w-])(?i:(?:{MONTH}) \d\d?,? |\d\d?[ -](?:{MONTH})[ -])(?:19|20)\d\d(?![\w-])",
+     _named_date),
 )
 ANY_KIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS), re.ASCII)
 #: Every value has one of these: text between them is skipped quickly.
 HINT = re.compile(r"@|AKIA|[=:] ?[\"']?[A-Za-z0-9]{12}|\d[ ().-]{0,3}\d[ ().-]{0,3}\d|\d\.\d", re.ASCII)
+#: Kinds that are counted with another one.
+COUNTED_AS = {"national_phone": "phone", "short_date": "date", "named_date": "date"}
 PSEUDONYM = {kind: function for kind, _, function in KINDS}
 
 
@@ -251,6 +337,7 @@ class Pseudonymiser:
                 value = _phone_alone(value)
             at = match.start() + len(value)
             if (found := PSEUDONYM[kind](value, self._turn)) is not None:
+                kind = COUNTED_AS.get(kind, kind)
                 counts[kind] = counts.get(kind, 0) + 1
                 parts += [NUMBERS.sub(cards, text[done:match.start()]), found]
                 done = at
@@ -270,7 +357,7 @@ def pseudonymise(docs: DataFrame, key: bytes, back: bool = False, *,
     rows get the same text each.  ``back`` restores the original values.
     """
     Pseudonymiser(key, back)  # a wrong key fails here, not in a task
-    kinds = [*PSEUDONYM, "card"]
+    kinds = [*(kind for kind in PSEUDONYM if kind not in COUNTED_AS), "card"]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replace = _pseudonymiser(key, back).replace

@@ -27,12 +27,23 @@ you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0"""
 
-GPL_NOTICE = """\
-This program is free software: you can redistribute it and/or modify
-it under the terms of the GNU General Public License as published by
-the Free Software Foundation, either version 3 of the License, or
+GNU_NOTICE = """\
+This {work} is free software: you can redistribute it and/or modify
+it under the terms of the GNU {name} as published by
+the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version."""
 
+#: Licences whose notices differ in a word or a number only, so each needs its own.
+GNU_LICENSES = (
+    ("GPL-1.0", "General Public License", "1"),
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+
 MPL_NOTICE = """\
 This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
@@ -50,8 +61,10 @@ TEMPLATES = (
     ("BSD", "Released under the BSD License."),
     ("Apache-2.0", APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", GPL_NOTICE),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((license, GNU_NOTICE.format(work=work, name=name, version=version))
+      for license, name, version in GNU_LICENSES for work in ("program", "library")),
+    *((license, f"This work is licensed under the GNU {name}, version {version}.")
+      for license, name, version in GNU_LICENSES),
     ("MPL-2.0", MPL_NOTICE),
     ("Unlicense", UNLICENSE_NOTICE),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),

@@ -13,6 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.alignment import align_texts, measure_texts, measures_of_documents
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.licenses import license_passages
 from tessera.llm.lm_scoring import score_documents
@@ -22,9 +23,11 @@ from tessera.llm.pseudonyms import pseudonymise
 from tessera.llm.quality import fit_quality_model, quality_verdicts
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.url_rules import judge_urls
+from tessera.session import cut_lineage
 
 PSEUDONYM_KEY_CONF = "spark.tessera.pseudonym.key"
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 #: Rule and verdict; the longest rule that fits a url decides.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -34,9 +37,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{table}.parquet"))
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +97,12 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents carry a licence text or notice, and which one?"""
     return license_passages(read(spark, folder, "documents"))
+
+
+def tokenizers_aligned(spark: SparkSession, folder: str) -> DataFrame:
+    """How do a byte-level and a sentence-piece tokenizer cut each document, and how usual are their pairs?"""
+    documents = read(spark, folder, "documents")
+    aligned = align_texts(documents, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = cut_lineage(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return measures_of_documents(documents, measure_texts(aligned))

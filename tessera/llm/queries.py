@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.alignment import align_texts, measure_texts, measures_of_documents
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.jaccard_join import jaccard_groups
 from tessera.llm.licenses import license_passages
 from tessera.llm.lm_scoring import score_documents
 from tessera.llm.mixing import mix_sources
@@ -106,3 +107,8 @@ def tokenizers_aligned(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     aligned = cut_lineage(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return measures_of_documents(documents, measure_texts(aligned))
+
+
+def similar_shingle_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have nearly the same three-word shingles, nine tenths of their union?"""
+    return jaccard_groups(read(spark, folder, "documents"), shingle_words=3, percent=90)

@@ -39,7 +39,7 @@ SPACE = "▁"
 #: Ends of a written id: within a side, before the B side, before the next group, after a piece.
 SEPARATORS = ",|;\n"
 #: Texts that a task aligns together: each distinct piece of them is tokenized once.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 300
 #: Pieces that go to the tokenizers as one text.
 RUN = 256
 #: Id pairs that a task counts before it hands them on, and pairs sent to every task at once (about 70 MB).

@@ -11,20 +11,21 @@ share as many prefix shingles as the less demanding one asks for.
 The order comes from counters that all shingles of the corpus share by their hash.
 Shared counters make it coarse but never wrong: any order finds all pairs.
 
-Equal sets are one node.  Nodes are first compared with one other node of each
-shingle's list, which joins large groups of near copies by few comparisons; then
-all candidates that are still in different groups are compared.
+Equal sets are one node.  Rounds first compare each node with a few others that
+share a prefix shingle; they join large groups of near copies by few comparisons.
+Then all candidates that are still in different groups are compared.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -35,11 +36,14 @@ from tessera.session import cut_lineage
 # workers get this module's functions with the tasks and need no installed library
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Counters that order the shingles (16 MB in every task), and the parts in which tasks hand them on.
-COUNTER_BITS, PART_BITS = 22, 16
-COUNTED_AT_ONCE = 1 << 22
-#: A round of single comparisons is followed by another while this share of them joins nodes.
-WORTHWHILE = 0.25
+#: Counters that order the shingles (16 MB sent to every task), and the parts in which tasks hand them on.
+COUNTER_BITS, PART_BITS = 24, 16
+#: Summed counters keep their logarithm, in so many steps per doubling.
+STEPS = 7
+#: Bits of a set's parities, which tell most different sets apart before their shingles are compared.
+PARITIES = 1024
+#: Others that a node meets in a round; another round follows while this share of the nodes finds a similar one.
+PARTNERS, WORTHWHILE = 16, 0.1
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _SHIFT = np.uint64(32)
 
@@ -67,43 +71,37 @@ def _sets(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def _count(shingle_words: int) -> Callable:
-    """Arrow step: the counters of all texts of a task, in parts."""
+    """Arrow step: the counters of all texts of a task, in parts; a task counts up to 255."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters, held, waiting = np.zeros(1 << COUNTER_BITS, np.uint32), [], 0
+        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             for shingles in _sets(batch, shingle_words):
-                held.append(_slots(shingles))
-                waiting += len(shingles)
-                if waiting > COUNTED_AT_ONCE:
-                    counters += np.bincount(np.concatenate(held), minlength=len(counters)).astype(np.uint32)
-                    held, waiting = [], 0
-        if held:
-            counters += np.bincount(np.concatenate(held), minlength=len(counters)).astype(np.uint32)
+                np.add.at(counters, _slots(shingles), np.uint32(1))
         for part, counts in enumerate(counters.reshape(-1, 1 << PART_BITS)):
             if counts.any():
+                counts = np.minimum(counts, 255).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([counts.tobytes()])], ["part", "counts"])
     return step
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow step: the sum of each part's counters."""
+    """Arrow step: the logarithm of each part's summed counters."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-            counts = np.frombuffer(counts.as_py(), np.uint32)
-            sums[part] = sums[part] + counts if part in sums else counts
-    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()),
-                                      pa.array([counts.tobytes() for counts in sums.values()], pa.binary())],
+            sums[part] = sums.get(part, np.int64(0)) + np.frombuffer(counts.as_py(), np.uint8)
+    steps = [np.round(STEPS * np.log2(total + 1.0)).astype(np.uint8).tobytes() for total in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(steps, pa.binary())],
                                      ["part", "counts"])
 
 
 def shingle_counters(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """How many documents have a shingle of each counter."""
+    """About how many documents have a shingle of each counter, as ``STEPS`` times the binary logarithm."""
     parts = (texts.select("text").mapInArrow(_count(shingle_words), "part long, counts binary")
              .repartition("part").mapInArrow(_add_up, "part long, counts binary")).collect()
-    counters = np.zeros((1 << COUNTER_BITS - PART_BITS, 1 << PART_BITS), np.uint32)
+    counters = np.zeros((1 << COUNTER_BITS - PART_BITS, 1 << PART_BITS), np.uint8)
     for part, counts in parts:
-        counters[part] = np.frombuffer(counts, np.uint32)
+        counters[part] = np.frombuffer(counts, np.uint8)
     return counters.ravel()
 
 
@@ -123,21 +121,24 @@ def choose_prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percen
 
 
 def _describe(shingle_words: int, percent: int, sent) -> Callable:
-    """Arrow step: each text's set as a digest, its size, the matches it asks for and its prefix."""
+    """Arrow step: each text's set as a digest, its size and parities, the matches it asks for and its prefix."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = sent.value
-        usual = float(np.median(counters)) + 1
+        counters, counts = sent.value, np.exp2(np.arange(256) / STEPS) - 1
+        usual = counts[int(np.median(counters))] + 1
         for batch in batches:
             rows = []
             for shingles in _sets(batch, shingle_words):
-                asked, prefix = (choose_prefix(shingles, counters[_slots(shingles)].astype(float), usual, percent)
+                asked, prefix = (choose_prefix(shingles, counts[counters[_slots(shingles)]], usual, percent)
                                  if len(shingles) else (0, shingles))
-                rows.append((xxh3_128_digest(shingles.tobytes()), len(shingles), asked, prefix.view(np.int64)))
-            digests, sizes, asked, prefixes = zip(*rows) if rows else ((), (), (), ())
+                odd = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) % 2 == 1
+                rows.append((xxh3_128_digest(shingles.tobytes()), len(shingles), np.packbits(odd).view(np.int64),
+                             asked, prefix.view(np.int64)))
+            digests, sizes, parities, asked, prefixes = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["row"], pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(asked, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "row", "set_id", "size", "asked", "prefix"])
+                 pa.array(parities, pa.list_(pa.int64())), pa.array(asked, pa.int64()),
+                 pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "row", "set_id", "size", "parities", "asked", "prefix"])
     return step
 
 
@@ -152,12 +153,32 @@ def _list_sets(shingle_words: int) -> Callable:
     return step
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets' intersection is at least ``percent`` of their union."""
-    both = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and parities let two sets (structs ``a`` and ``b``) be similar.
+
+    Each parity in which they differ stands for a member that only one of them has.
+    """
+    differing = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.parities")[i].bitwiseXOR(F.col(f"{b}.parities")[i]))
+                                        for i in range(PARITIES // 64)])
+    return differing * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets' intersection is at least ``percent`` of their union.
+
+    Only texts of nodes that may be similar are read again for their sets.
+    """
+    known = nodes.select("node", F.struct("size", "parities").alias("known"))
+    close = cut_lineage(pairs.join(known.toDF("a", "known_a"), "a").join(known.toDF("b", "known_b"), "b")
+                        .where(_may_be_similar("known_a", "known_b", percent)).select("a", "b"))
+    wanted = nodes.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+    sets = cut_lineage(texts.join(wanted.select("row"), "row", "left_semi").select("text")
+                       .mapInArrow(_list_sets(shingle_words), "set_id binary, shingles array<long>")
+                       .join(wanted.select("set_id", "node"), "set_id").dropDuplicates(["node"]).select("node", "shingles"))
+    met = (close.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+           .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
     union = F.size("of_a") + F.size("of_b") - F.col("shared")
-    return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
+    return cut_lineage(met.where(100 * F.col("shared") >= percent * union).select("a", "b"))
 
 
 def _grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -166,16 +187,17 @@ def _grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def _single_comparisons(lists: DataFrame, turn: int) -> DataFrame:
-    """Each node with the node that leads most of its lists; every turn has other leaders."""
+def _few_comparisons(lists: DataFrame, turn: int) -> DataFrame:
+    """Each node with up to ``PARTNERS`` others in other groups: those that lead most of its lists in this turn."""
     leaders = lists.groupBy("shingle").agg(
-        F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("leader"))
+        F.min_by(F.struct("node", "component"), F.xxhash64("node", "shingle", F.lit(turn))).alias("leader"))
     together = (lists.join(leaders, "shingle").where("component <> leader.component")
-                .groupBy("node", F.col("leader.node").alias("leader")).count())
-    return together.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+                .groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count())
+    first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    return together.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PARTNERS).select("a", "b")
 
 
-def _all_comparisons(lists: DataFrame, percent: int) -> DataFrame:
+def _all_comparisons(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """All candidates in different groups.
 
     In each list, the largest group is only paired with the others, never with itself.
@@ -183,12 +205,12 @@ def _all_comparisons(lists: DataFrame, percent: int) -> DataFrame:
     largest = (lists.groupBy("shingle", "component").count().groupBy("shingle")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
-    mixed = cut_lineage(lists.join(largest, "shingle").withColumn("in_largest", F.col("component") == F.col("largest")))
+    mixed = cut_lineage(lists.join(largest, "shingle").withColumn("in_largest", F.col("component") == F.col("largest"))
+                        .drop("largest").join(nodes.select("node", "size", "asked", "parities"), "node"))
     a, b = mixed.where("not in_largest").alias("a"), mixed.toDF(*mixed.columns).alias("b")
-    sizes = [F.col("a.size"), F.col("b.size")]
     return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
                    & (F.col("b.in_largest") | (F.col("a.node") < F.col("b.node")))
-                   & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
+                   & _may_be_similar("a", "b", percent))
             .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
             .agg(F.count("*").alias("matches"), F.first(F.least("a.asked", "b.asked")).alias("asked"))
             .where("matches >= asked").select("a", "b"))
@@ -205,37 +227,31 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, *
     An empty table gives no rows.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     sent = docs.sparkSession.sparkContext.broadcast(shingle_counters(texts, shingle_words))
     schema = T.StructType([texts.schema["doc_id"], *T.StructType.fromDDL(
-        "row long, set_id binary, size long, asked long, prefix array<long>")])
-    row = F.xxhash64("doc_id", "text")
-    described = cut_lineage(texts.withColumn("row", row).mapInArrow(_describe(shingle_words, percent, sent), schema))
-    nodes = cut_lineage(described.where("size > 0").groupBy("set_id").agg(
+        "row long, set_id binary, size long, parities array<long>, asked long, prefix array<long>")])
+    described = cut_lineage(texts.mapInArrow(_describe(shingle_words, percent, sent), schema))
+    classes = cut_lineage(described.where("size > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("smallest"), F.min("row").alias("row"), F.first("size").alias("size"),
-        F.first("asked").alias("asked"), F.first("prefix").alias("prefix"))
+        F.first("parities").alias("parities"), F.first("asked").alias("asked"), F.first("prefix").alias("prefix"))
         .withColumn("node", F.monotonically_increasing_id()))
 
-    entries = nodes.select("node", "size", "asked", F.explode("prefix").alias("shingle"))
+    entries = classes.select("node", F.explode("prefix").alias("shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
     lists = cut_lineage(entries.join(shared, "shingle", "left_semi"))
-    wanted = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("node", "row", "set_id")
-    sets = (texts.withColumn("row", row).join(wanted.select("row"), "row", "left_semi").select("text")
-            .mapInArrow(_list_sets(shingle_words), "set_id binary, shingles array<long>")
-            .join(wanted.select("set_id", "node"), "set_id").dropDuplicates(["node"]).select("node", "shingles"))
-    sets = cut_lineage(sets)
-
+    nodes = cut_lineage(classes.drop("prefix").join(lists.select("node").distinct(), "node", "left_semi"))
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    grouped, turn = lists.withColumn("component", F.col("node")), 0
-    while True:
-        pairs = cut_lineage(_single_comparisons(grouped, turn))
-        found = cut_lineage(_similar(pairs, sets, percent))
+    grouped, turn, share = lists.withColumn("component", F.col("node")), 0, 1.0
+    while share > WORTHWHILE:
+        pairs = cut_lineage(_few_comparisons(grouped, turn))
+        found = _similar(pairs, nodes, texts, shingle_words, percent)
         links, turn = links.union(found), turn + 1
         grouped = cut_lineage(_grouped(lists, links))
-        if found.count() <= WORTHWHILE * pairs.count():
-            break
-    links = links.union(_similar(_all_comparisons(grouped, percent), sets, percent))
+        share = found.select("a").distinct().count() / max(1, pairs.select("a").distinct().count())
+    links = links.union(_similar(_all_comparisons(grouped, nodes, percent), nodes, texts, shingle_words, percent))
 
-    placed = nodes.select("node", "set_id", "smallest").join(connected_components(links), "node", "left").withColumn(
+    placed = classes.select("node", "set_id", "smallest").join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
     return (described.join(placed.join(smallest, "component").select("set_id", "component_id"), "set_id", "left")

@@ -587,3 +587,59 @@ ORACLES.update({
         "duration_hrs FROM ring d CROSS JOIN (VALUES (-1, 'Flight', 2.5), (1, 'Train', 5.0), (2, 'Bus', 8.0)) "
         "o(off, mode, dur) JOIN ring s ON s.pos = ((d.pos + o.off) % d.n + d.n) % d.n WHERE d.empty"),
 })
+
+# The index as it was before records landed from 2025 on, and every setting of the weight sliders.
+EARLIER = SCORES.replace("AND r.value IS NOT NULL", "AND r.fetched_at < TIMESTAMP '2025-01-01' AND r.value IS NOT NULL")
+SETTINGS = ("SELECT a, b, c, d, 20 - a - b - c - d AS e FROM range(21) t(a), range(21) u(b), range(21) v(c), "
+            "range(21) w(d) WHERE a + b + c + d <= 20")
+
+ORACLES.update({
+    "compare_releases": (
+        "SELECT coalesce(o.entity, n.entity) AS entity, o.score AS old_score, n.score AS new_score, "
+        "n.score - o.score AS score_change, o.rank AS old_rank, n.rank AS new_rank, o.rank - n.rank AS rank_change "
+        f"FROM ({_with(EARLIER, 'SELECT * FROM ranked')}) o FULL JOIN ({_with(SCORES, 'SELECT * FROM ranked')}) n "
+        "ON o.entity = n.entity"),
+    "weight_sensitivity": _q(
+        "SELECT entity, min(rank) AS best_rank, max(rank) AS worst_rank, avg(rank) AS mean_rank, "
+        "count(*) FILTER (WHERE rank <= 10) AS top_ten FROM (SELECT entity, rank() OVER (PARTITION BY a, b, c, d "
+        "ORDER BY round(" + " + ".join(f"{part} / 20.0::DOUBLE * {column}" for part, column in zip("abcde", (
+            "pillar_health", "pillar_economy", "pillar_environment", "pillar_education", "pillar_safety_infra")))
+        + f", 6) DESC) AS rank FROM latest CROSS JOIN ({SETTINGS})) GROUP BY entity"),
+    "unresolved_entities": _q("""
+SELECT u.source, u.code, u.name, u.rows,
+  CASE (SELECT count(*) FROM entities e WHERE lower(trim(e.entity)) = lower(trim(u.code)))
+    WHEN 1 THEN (SELECT min(entity) FROM entities e WHERE lower(trim(e.entity)) = lower(trim(u.code)))
+    WHEN 0 THEN (SELECT CASE WHEN count(*) = 1 THEN min(entity) END FROM entities e
+                 WHERE trim(u.name) <> '' AND lower(trim(e.name)) = lower(trim(u.name))) END AS suggested
+FROM (
+  SELECT source, code, name, count(*) AS rows FROM (
+    SELECT 'paged' AS source, trim(coalesce(countryiso3code, '')) AS code, trim(coalesce(country_value, '')) AS name
+    FROM (SELECT DISTINCT ON (record_id) * FROM indicator_records)
+    WHERE trim(coalesce(countryiso3code, '')) NOT IN (SELECT trim(id) FROM entity_registry)
+    UNION ALL SELECT 'odata', spatial_dim, '' FROM gho_facts
+    WHERE spatial_dim_type = 'COUNTRY' AND spatial_dim NOT IN (SELECT trim(id) FROM entity_registry)
+    UNION ALL SELECT 'vintage', trim(coalesce(code_text, '')), trim(coalesce(country_text, ''))
+    FROM v_rows LEFT JOIN entity_aliases a ON a.alias = trim(country_text)
+    WHERE """ + _resolved("code_text", "country_text") + """ IS NULL
+    UNION ALL SELECT 'snapshot', trim(coalesce(code_text, '')), trim(coalesce(country_text, ''))
+    FROM s_rows LEFT JOIN entity_aliases a ON a.alias = trim(country_text)
+    WHERE """ + _resolved("code_text", "country_text") + """ IS NULL)
+  WHERE code <> '' OR name <> '' GROUP BY ALL) u"""),
+    "publish_entity_pages": _q("""
+SELECT r.entity, r.name, r.score, r.rank, r.score - before.target_score AS change,
+  """ + ", ".join(f"l.{column}" for column in PILLAR_COLUMNS) + f""",
+  t.year AS forecast_year, t.yhat AS forecast, p.total, p.surplus, i.from_entity AS route_from, i.mode AS route_mode,
+  i.duration_hrs AS route_hours
+FROM ranked r JOIN latest l ON l.entity = r.entity
+LEFT JOIN scores before ON before.entity = r.entity AND before.year = l.year - 1
+LEFT JOIN (SELECT * FROM trend QUALIFY year = max(year) OVER (PARTITION BY entity)) t ON t.entity = r.entity
+LEFT JOIN (
+  SELECT upper(trim(code)) AS entity, code, {_TOTAL} AS total,
+         coalesce({_COL}.avg_monthly_salary_net, 0.0) - ({_TOTAL}) AS surplus
+  FROM profiles QUALIFY code = min(code) OVER (PARTITION BY upper(trim(code)))) p ON p.entity = r.entity
+LEFT JOIN (
+  SELECT e.* FROM (SELECT p.code, e.* FROM enriched e JOIN profiles p ON upper(trim(p.code)) = e.destination) e
+  QUALIFY row_number() OVER (PARTITION BY destination
+    ORDER BY -reliability + 0.08 * cost + 2.5 * coalesce(duration_hrs, 0), position) = 1) i
+  ON i.destination = r.entity"""),
+})

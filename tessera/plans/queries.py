@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import is_nation_code
 from tessera.operators import attribution, evaluation, forecast, index, panel, profiles
 from tessera.operators import impute, models, quality, ranking, revisions, routes, sketches, tree_shap
+from tessera.operators import journeys, pages, releases, sensitivity
 from tessera.operators import features as feat
 from tessera.operators.fill import fill_within_entity
 from tessera.plans import pipelines
@@ -26,6 +27,7 @@ from tessera.plans.stages import PanelStages
 from tessera.session import output_path
 from tessera.sources import ingest, tables
 from tessera.sources.tables import read_landed, read_source, write_table
+from tessera.sources.unresolved import unresolved_entities as unresolved
 from tessera.sources.workbooks import coerce_cells
 from tessera.streaming import current_values, landing_volume
 from tessera.spec import PILLAR_WEIGHTS, SNAPSHOT_MEASURES, VINTAGE_MEASURES
@@ -34,6 +36,8 @@ SPEC_WEIGHTS = {f"pillar_{k}": v for k, v in PILLAR_WEIGHTS.items()}
 # Caller weights of the dashboard rescoring example (pillar columns).
 DASHBOARD_WEIGHTS = {"pillar_health": 1.0, "pillar_economy": 1.0, "pillar_education": 0.0,
                      "pillar_environment": 3.0, "pillar_safety_infra": 1.0}
+# When the earlier release of the index that ``compare_releases`` looks back to was built (UTC).
+EARLIER_RELEASE = "2025-01-01 00:00:00"
 
 
 def _stages(spark: SparkSession, root: str) -> PanelStages:
@@ -154,6 +158,13 @@ def source_coverage_report(spark, root):
                                  st.paged.kept)
 
 
+def unresolved_entities(spark, root):
+    """Which codes and names in the sources match no entity, and which one may be meant?"""
+    return unresolved(*[read_source(spark, root, name) for name in (
+        "indicator_records", "gho_facts", "workbook_cells", "entity_registry", "entity_aliases")],
+        _stages(spark, root).entities)
+
+
 def indicator_freshness(spark, root):
     """How recent is each source's latest year of an indicator, and how late did it land?"""
     st = _stages(spark, root)
@@ -304,6 +315,23 @@ def entity_rank_mobility(spark, root):
     return ranking.rank_mobility(st.scores, st.spec)
 
 
+def compare_releases(spark, root, released=EARLIER_RELEASE):
+    """What have the records landed since an earlier release changed in every entity's score and rank?"""
+    st = _stages(spark, root)
+    landed = F.col("fetched_at") < F.lit(released).cast("timestamp_ntz")
+    paged = st.paged.kept.select(*st.spec.keys, "indicator", "value", F.lit(True).alias("anchor"), landed.alias("earlier"))
+    others = [st.odata.kept, panel.to_long(st.vintage, st.spec, VINTAGE_MEASURES),
+              panel.to_long(st.snapshot, st.spec, SNAPSHOT_MEASURES)]
+    others = panel.union_observations(others, st.spec).select("*", F.lit(False).alias("anchor"), F.lit(True).alias("earlier"))
+    return releases.compare_releases(paged.unionByName(others), st.entities, st.spec, st.index_spec)
+
+
+def weight_sensitivity(spark, root):
+    """How far does each entity's latest rank depend on the pillar weights?"""
+    st = _stages(spark, root)
+    return sensitivity.weight_sensitivity(ranking.at_latest(st.scores, st.spec), st.spec, list(SPEC_WEIGHTS))
+
+
 def explore_panel(spark, root):
     """The filled panel of the busiest nation, name first; exported as CSV, with its row count beside it."""
     st = _stages(spark, root)
@@ -384,6 +412,13 @@ def forecast_change(spark, root):
     return ranking.forecast_change(_trend(st), st.scores, st.spec)
 
 
+def publish_entity_pages(spark, root):
+    """Write and return the table behind the page of one entity."""
+    st = _stages(spark, root)
+    return _write_and_read(spark, root, "pages/entities", pages.entity_pages(
+        st.scores, st.entities, _trend(st), _profiles(spark, root), st.spec, list(st.index_spec.pillar_columns)))
+
+
 # -- validation and attribution -------------------------------------------------------
 
 def temporal_split(spark, root):
@@ -672,3 +707,8 @@ def top_routes(spark, root):
 def best_route_between(spark, root):
     return routes.best_route_between(enrich_routes(spark, root))
 
+
+def fastest_journeys(spark, root):
+    """How fast does one get from the best-connected entity to every other, changes allowed?"""
+    legs = journeys.usable_legs(routes.route_edges(_profiles(spark, root)))
+    return journeys.fastest_journeys(legs, journeys.best_connected(legs))

@@ -40,7 +40,7 @@ def coerce_cells(cells: DataFrame) -> DataFrame:
 
 
 def _resolve_entity(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Entity from the code cell if it is well formed, else the exact alias of the name.
+    """Entity from the code cell if it is well formed, else the exact alias of the name, else null.
 
     The alias table is a fixed, small lookup, so it is broadcast.
     """
@@ -49,8 +49,7 @@ def _resolve_entity(rows: DataFrame, aliases: DataFrame) -> DataFrame:
                                         F.col("code").alias("_alias_code")))
     return (rows.join(lookup, F.trim(F.col("country_text")) == F.col("_alias"), "left")
             .withColumn("entity", F.when(is_entity_code(code), code)
-                        .otherwise(F.col("_alias_code")))
-            .where(F.col("entity").isNotNull()))
+                        .otherwise(F.col("_alias_code"))))
 
 
 def _first_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -89,11 +88,11 @@ def _leftmost(cond: Column) -> Column:
     return F.min(F.when(cond, F.col("col")))
 
 
-def vintage_scores(cells: DataFrame, aliases: DataFrame,
-                   file_prefix: str = "dev_annex_", sheet_hint: str = "HDI",
-                   header_token: str = "country", default_header_row: int = 4,
-                   fallback_year: int = VINTAGE_FALLBACK_YEAR) -> DataFrame:
-    """Latest-vintage development index per entity: ``(entity, year, hdi_score, file)``.
+def vintage_rows(cells: DataFrame, aliases: DataFrame,
+                 file_prefix: str = "dev_annex_", sheet_hint: str = "HDI",
+                 header_token: str = "country", default_header_row: int = 4,
+                 fallback_year: int = VINTAGE_FALLBACK_YEAR) -> DataFrame:
+    """The data rows of annex workbooks: their cells' texts, the year and the entity (null if unknown).
 
     Per file: the first sheet (by name) whose upper-cased name contains the hint;
     the header row is the first row with a cell containing ``country`` (else row 4);
@@ -114,7 +113,16 @@ def vintage_scores(cells: DataFrame, aliases: DataFrame,
         "year": F.coalesce(F.col("_newest.year"), F.lit(fallback_year)),
     })
     data = _pivot_roles(body, ["country_col", "code_col", "value_col"], extra=("year",))
-    resolved = _resolve_entity(data, aliases).withColumn("hdi_score", parse_decimal(F.col("value_text")))
+    return _resolve_entity(data, aliases)
+
+
+def vintage_scores(cells: DataFrame, aliases: DataFrame, **layout) -> DataFrame:
+    """Latest-vintage development index per entity: ``(entity, year, hdi_score, file)``.
+
+    ``layout`` takes the settings of ``vintage_rows``.
+    """
+    resolved = (vintage_rows(cells, aliases, **layout).where(F.col("entity").isNotNull())
+                .withColumn("hdi_score", parse_decimal(F.col("value_text"))))
     return _first_per_key(resolved, ["entity", "year"], ["hdi_score", "file"]).select(
         "entity", F.col("year").cast("int").alias("year"), "hdi_score", "file")
 
@@ -128,9 +136,8 @@ SNAPSHOT_SCORES = (
 )
 
 
-def snapshot_scores(cells: DataFrame, aliases: DataFrame,
-                    file_prefix: str = "env_snapshot_", year: int = SNAPSHOT_YEAR) -> DataFrame:
-    """Environmental snapshot scores per entity, stamped with ``year``, and the file they came from.
+def snapshot_rows(cells: DataFrame, aliases: DataFrame, file_prefix: str = "env_snapshot_") -> DataFrame:
+    """The data rows of snapshot workbooks: their cells' texts and the entity (null if unknown).
 
     Per file: the single data sheet (the first by name), header in row 0; each
     role is the leftmost header matching it.
@@ -147,8 +154,13 @@ def snapshot_scores(cells: DataFrame, aliases: DataFrame,
              "country_col": _leftmost(low.contains("country"))}
     roles.update({f"{out}_col": _leftmost(contains_all(tokens)) for out, tokens in SNAPSHOT_SCORES})
     body = _with_layout(cells.where(F.col("file").startswith(file_prefix)), F.lit(False), 0, roles)
-    data = _pivot_roles(body, list(roles))
-    resolved = _resolve_entity(data, aliases)
+    return _resolve_entity(_pivot_roles(body, list(roles)), aliases)
+
+
+def snapshot_scores(cells: DataFrame, aliases: DataFrame,
+                    file_prefix: str = "env_snapshot_", year: int = SNAPSHOT_YEAR) -> DataFrame:
+    """Environmental snapshot scores per entity, stamped with ``year``, and the file they came from."""
+    resolved = snapshot_rows(cells, aliases, file_prefix).where(F.col("entity").isNotNull())
     scores = [out for out, _ in SNAPSHOT_SCORES]
     resolved = resolved.withColumns({out: parse_decimal(F.col(f"{out}_text")) for out in scores})
     return (_first_per_key(resolved, ["entity"], [*scores, "file"])

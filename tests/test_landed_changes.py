@@ -13,7 +13,7 @@ from tessera.operators import profiles
 from tessera.operators.quality import QualityGateError
 from tessera.operators.revisions import latest_per_key
 from tessera.plans import pipelines, queries
-from tessera.plans.stages import PanelStages
+from tessera.plans.stages import PANEL_SOURCES, PanelStages
 from tessera.sources.tables import read_source
 from tessera.spec import PanelSpec
 from tests.conftest import data_dir
@@ -24,9 +24,10 @@ CURRENT = ["entity", "indicator", "year", "value", "record_id"]
 @pytest.fixture
 def landed(scratch_dir):
     """A folder with the smallest tables, but without the indicator records."""
-    root = posixpath.join(tempfile.mkdtemp(dir=scratch_dir), "tables")
-    shutil.copytree(data_dir("sf0.001"), root, copy_function=shutil.copyfile,
-                    ignore=shutil.ignore_patterns("indicator_records.parquet"))
+    root = tempfile.mkdtemp(dir=scratch_dir)  # a new folder, as the tables' own may be read-only
+    for table in set(PANEL_SOURCES) - {"indicator_records"}:
+        shutil.copyfile(posixpath.join(data_dir("sf0.001"), f"{table}.parquet"),
+                        posixpath.join(root, f"{table}.parquet"))
     return root
 
 

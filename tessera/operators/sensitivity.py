@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from tessera.spec import PanelSpec
 
-#: Ranges per point of score; scores lie between 0 and 100.
-RANGES = 10
+#: Width of a range in points of score; scores lie between 0 and 100.
+RANGE = 1.0
 
 
 def with_weight_settings(rows: DataFrame, columns: list[str], steps: int) -> DataFrame:
     """Each row once per way to give the columns weights in ``1 / steps`` that add up to 1.
 
-    Adds ``setting``, an array with every column's steps.
+    Adds the number of the ``setting`` and the ``score``, the weighted sum of the columns.
     """
-    rest = F.lit(steps)
-    names = [f"_steps_{i}" for i in range(len(columns))]
-    for name in names[:-1]:
-        rows = rows.withColumn(name, F.explode(F.sequence(F.lit(0), rest)))
-        rest = rest - F.col(name)
-    return rows.withColumn("setting", F.array(*names[:-1], rest)).drop(*names[:-1])
+    rest, setting, score = F.lit(steps), F.lit(0).cast("long"), F.lit(0.0)
+    for column in columns[:-1]:
+        rows = rows.withColumn(f"_{column}", F.explode(F.sequence(F.lit(0), rest)))
+        part = F.col(f"_{column}")
+        rest, setting, score = rest - part, setting * (steps + 1) + part, score + part / steps * F.col(column)
+    score = score + rest / steps * F.col(columns[-1])
+    return rows.withColumns({"setting": setting, "score": score}).drop(*[f"_{column}" for column in columns])
 
 
 def weight_sensitivity(scores: DataFrame, spec: PanelSpec, pillars: list[str], step: float = 0.05,
@@ -37,12 +38,9 @@ def weight_sensitivity(scores: DataFrame, spec: PanelSpec, pillars: list[str], s
     ``scores`` has one row per entity.  Scores are rounded to 6 decimals, and equal
     ones share a rank.
     """
-    steps = round(1 / step)
-    settings = with_weight_settings(scores.select(spec.entity, *pillars), pillars, steps)
-    score = sum((F.col("setting")[i] / steps * F.col(pillar) for i, pillar in enumerate(pillars)), F.lit(0.0))
-    number = F.aggregate("setting", F.lit(0).cast("long"), lambda total, part: total * (steps + 1) + part)
-    rows = settings.select(spec.entity, number.alias("setting"), F.round(score, 6).alias("score"))
-    rows = rows.withColumn("range", F.floor(F.col("score") * RANGES).cast("int"))
+    rows = with_weight_settings(scores.select(spec.entity, *pillars), pillars, round(1 / step))
+    rows = rows.select(spec.entity, "setting", F.rint(F.col("score") * 1e6).cast("long").alias("score"))
+    rows = rows.withColumn("range", F.floor(F.col("score") / (RANGE * 1e6)).cast("int"))
     higher = Window.partitionBy("setting").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     before = (rows.groupBy("setting", "range").count()
               .select("setting", "range", F.coalesce(F.sum("count").over(higher), F.lit(0)).alias("before")))

@@ -24,7 +24,7 @@ from tessera.operators import features as feat
 from tessera.operators.fill import fill_within_entity
 from tessera.plans import pipelines
 from tessera.plans.stages import PanelStages
-from tessera.session import output_path
+from tessera.session import cut_lineage, output_path
 from tessera.sources import ingest, tables
 from tessera.sources.tables import read_landed, read_source, write_table
 from tessera.sources.unresolved import unresolved_entities as unresolved
@@ -104,13 +104,12 @@ def dedupe_first_per_key(spark, root):
 
 
 def latest_revision_upsert(spark, root):
-    """Merge the validated records into the current table; unchanged inputs are merged once."""
+    """Merge the validated records into the current table; the same landed files are one batch, however often merged."""
     landed = tables.fingerprint(spark, [posixpath.join(root, f"{name}.parquet") for name in (
         "indicator_records", "entity_registry", "indicator_catalog")])
-    table = revisions.CurrentValueTable(
-        spark, output_path(spark, posixpath.join(_root_key(root), "current_values")))
-    out = table.merge(_stages(spark, root).paged.kept,
-                      version=hashlib.sha1(repr(landed).encode("utf-8")).hexdigest()[:16])
+    out = revisions.merge_revisions(_stages(spark, root).paged.kept,
+                                    output_path(spark, posixpath.join(_root_key(root), "current_values")),
+                                    hashlib.sha1(repr(landed).encode("utf-8")).hexdigest()[:16])
     return out.select("entity", "indicator", "year", "value", "fetched_at", "record_id")
 
 
@@ -502,6 +501,8 @@ FIT_BOOSTING = {"n_estimators": 50, "max_depth": 5, "learning_rate": 0.1, "subsa
                 "colsample_bytree": "all", "min_child_weight": 1}
 FIT_FOREST = {"n_estimators": 100, "max_depth": 8, "min_samples_split": 2, "min_samples_leaf": 1,
               "max_features": "sqrt"}
+# Where the features that models are trained on are stored among a folder's outputs.
+MODEL_FEATURES = "features/model"
 
 
 def _model_inputs(st):
@@ -554,20 +555,34 @@ def fit_random_forest(spark, root):
     return _predictions(models.random_forest(FIT_FOREST).fit(train), table, st.spec)
 
 
-def _base_models(st):
-    table, folds = _model_inputs(st)
-    train, test = models.split_rows(table, st.spec)
-    gbt = _fit_boosted(table, folds, st.spec)
+def _base_models(table, folds, spec):
+    """Both tree models fitted on all training years, and their held-out metrics."""
+    train, test = models.split_rows(table, spec)
+    gbt = _fit_boosted(table, folds, spec)
     forest = models.random_forest(FIT_FOREST).fit(train)
     metrics = (models.held_out_metrics(gbt, test, "boosted")
                .unionByName(models.held_out_metrics(forest, test, "forest")))
-    return table, folds, test, {"boosted": gbt, "forest": forest}, metrics
+    return {"boosted": gbt, "forest": forest}, cut_lineage(metrics)
+
+
+def _chosen_model(metrics):
+    """The name of the tree model with the best held-out R2; boosting wins ties."""
+    return evaluation.select_model(metrics, {"boosted": 0, "forest": 1}).first()["chosen"]
+
+
+def _write_model_features(spark, root):
+    """Store the imputed features with their scores, for jobs that retrain without the landed sources."""
+    st = _stages(spark, root)
+    label = st.model_scores.select(*st.spec.keys, models.LABEL)
+    return _write_and_read(spark, root, MODEL_FEATURES, st.model_features.join(label, st.spec.keys))
 
 
 def fit_stack(spark, root):
     """Held-out metrics of both models, plus a ridge stack when the best R2 is below 0.85."""
     st = _stages(spark, root)
-    table, folds, test, fitted, metrics = _base_models(st)
+    table, folds = _model_inputs(st)
+    _, test = models.split_rows(table, st.spec)
+    _, metrics = _base_models(table, folds, st.spec)
     best = metrics.agg(F.max("r2")).first()[0]
     if best is not None and best < models.STACK_TRIGGER_R2:
         stack = models.fit_stack(table, folds, st.spec, {
@@ -583,7 +598,7 @@ def score_batch(spark, root):
     train, _ = models.split_rows(table, st.spec)
     params = _boosting_rounds(table, folds, st.spec)
     features = st.model_feature_columns
-    raw = st.model_features.join(st.model_scores.select(*st.spec.keys, models.LABEL), st.spec.keys)
+    raw = _write_model_features(spark, root)
     pipeline = models.pipeline_for(models.boosted_trees(params), features)
     fitted = pipeline.fit(raw.join(train.select(*st.spec.keys), st.spec.keys))
     _, test = models.split_rows(raw, st.spec)
@@ -595,34 +610,38 @@ def score_batch(spark, root):
 
 
 def tree_attributions(spark, root):
-    """Path-dependent Shapley attributions of the boosted model for every feature row."""
+    """Path-dependent Shapley attributions of the chosen tree model for every feature row."""
     st = _stages(spark, root)
     table, folds = _model_inputs(st)
-    model = _fit_boosted(table, folds, st.spec)
-    path = output_path(spark, posixpath.join(_root_key(root), "models", "boosted-trees"))
-    return tree_shap.tree_attributions(model, table, list(st.spec.keys), st.model_feature_columns, path)
+    fitted, metrics = _base_models(table, folds, st.spec)
+    path = output_path(spark, posixpath.join(_root_key(root), "models", "chosen-trees"))
+    return tree_shap.tree_attributions(fitted[_chosen_model(metrics)], table, list(st.spec.keys),
+                                       st.model_feature_columns, path)
 
 
 def retrain_quarterly(spark, root):
-    """Retrain both models on the existing feature table, explain and forecast.
+    """Retrain both models on the stored feature table, explain the chosen one and forecast.
 
-    Writes the held-out metrics with the chosen model, the attribution table of
-    the boosted model (shallow trees keep the attribution cost per row small),
-    the global importance and the forecast panel; returns the importance.
+    The landed sources are only read if no earlier job has stored the features.
+    Writes the held-out metrics with the chosen model, its attributions, the
+    global importance and the forecast panel; returns the importance.
     """
-    st = _stages(spark, root)
-    table, folds, test, fitted, metrics = _base_models(st)
-    chosen = evaluation.select_model(metrics, {"boosted": 0, "forest": 1}).first()["chosen"]
-    base = _root_key(root)
+    spec = _stages(spark, root).spec
+    stored = tables.read_stored(spark, output_path(spark, posixpath.join(_root_key(root), MODEL_FEATURES)))
+    stored = _write_model_features(spark, root) if stored is None else stored
+    columns = feat.feature_columns(stored, spec, [models.LABEL])
+    scores = stored.select(*spec.keys, models.LABEL)
+    table = models.model_table(stored.drop(models.LABEL), scores, spec, columns)
+    folds = evaluation.expanding_folds(evaluation.temporal_split(scores.select(*spec.keys), spec), spec)
+    fitted, metrics = _base_models(table, folds, spec)
+    chosen = _chosen_model(metrics)
     _write_and_read(spark, root, "retrain/metrics", metrics.withColumn("chosen", F.col("model") == chosen))
-    attr = tree_shap.tree_attributions(fitted["boosted"], table, list(st.spec.keys), st.model_feature_columns,
-                                       output_path(spark, posixpath.join(base, "retrain", "model")))
+    attr = tree_shap.tree_attributions(fitted[chosen], table, list(spec.keys), columns,
+                                       output_path(spark, posixpath.join(_root_key(root), "retrain", "model")))
     attr = _write_and_read(spark, root, "retrain/attributions", attr)
-    _write_and_read(spark, root, "retrain/forecasts",
-                    forecast.forecast_panel(st.model_scores.join(st.model_features.select(*st.spec.keys),
-                                                                 st.spec.keys, "left_semi"), st.spec))
+    _write_and_read(spark, root, "retrain/forecasts", forecast.forecast_panel(scores, spec))
     importance = attribution.global_importance(attr)
-    return _write_and_read(spark, root, "retrain/importance", importance.withColumn("model", F.lit("boosted")))
+    return _write_and_read(spark, root, "retrain/importance", importance.withColumn("model", F.lit(chosen)))
 
 
 def check_model(spark, root):

@@ -71,6 +71,10 @@ PROFILES = _struct(
     ("fastest_routes", T.ArrayType(ROUTE)), ("transport_internal", TRANSPORT_INTERNAL),
     ("data_quality", DATA_QUALITY))
 
+# Current value per entity, indicator and year, with the record that gave it.
+CURRENT_VALUES = _struct(("entity", _S), ("indicator", _S), ("year", _I), ("value", _D),
+                         ("fetched_at", T.TimestampNTZType()), ("record_id", _L))
+
 SCHEMAS = {
     "indicator_records": INDICATOR_RECORDS,
     "gho_facts": GHO_FACTS,
@@ -97,6 +101,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that an earlier job wrote completely, or nothing."""
+    return spark.read.parquet(path) if _exists(spark, posixpath.join(path, "_SUCCESS")) else None
+
+
 def fingerprint(spark: SparkSession, paths) -> tuple:
     """(path, total bytes, latest modification time) per path: changes when a source changes."""
     jvm = spark.sparkContext._jvm
@@ -130,3 +139,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows``; of the partitions that the table has, only those among them are replaced."""
+    (rows.hint("rebalance", columns[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))

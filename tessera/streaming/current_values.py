@@ -7,10 +7,9 @@ kept rows are merged into a persistent current-value table where the latest
 landing (greatest ``fetched_at``, then ``record_id``) wins per key.
 
 Restarts are safe: the query's checkpoint records which files were consumed,
-and every batch writes only outputs named by its batch id, so a batch that is
-replayed after a stop rewrites nothing that was already committed.  The merge
-is a ``max`` per key, so late records of any age still replace older values
-and replayed records change nothing.
+and a batch that is replayed after a stop replaces what it wrote under its own
+name.  The merge is a ``max`` per key, so late records of any age still replace
+older values and replayed records change nothing.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.revisions import CurrentValueTable
+from tessera.operators.revisions import merge_revisions
 from tessera.sources import ingest
-from tessera.sources.tables import INDICATOR_RECORDS, fingerprint
+from tessera.sources.tables import CURRENT_VALUES, INDICATOR_RECORDS, fingerprint, read_table
 
 
 def landed_files(spark: SparkSession, root: str, table: str = "indicator_records") -> tuple[str, str | None, str]:
@@ -58,20 +57,17 @@ def run_current_values(spark: SparkSession, folder: str, entities: DataFrame, ca
                        pattern: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed file not yet consumed, then return the current table."""
-    table = CurrentValueTable(spark, table_root)
     stream = record_stream(spark, folder, pattern, files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        kept = ingest.validate_indicator_records(batch, entities, catalog)
-        kept.rejected.write.mode("overwrite").parquet(
-            posixpath.join(quarantine_root, f"{posixpath.basename(checkpoint)}-batch-{batch_id}"))
-        table.merge(kept.kept, version=f"{posixpath.basename(checkpoint)}-batch-{batch_id}")
+        name = f"{posixpath.basename(checkpoint)}-batch-{batch_id}"
+        batch.persist()  # read for the rejected and for the kept rows
+        checked = ingest.validate_indicator_records(batch, entities, catalog)
+        checked.rejected.write.mode("overwrite").parquet(posixpath.join(quarantine_root, name))
+        merge_revisions(checked.kept, table_root, name)
+        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "entity string, indicator string, year int, value double, "
-                                         "fetched_at timestamp_ntz, record_id bigint")
-    return current
+    return read_table(spark, posixpath.join(table_root, "current"), CURRENT_VALUES)

@@ -15,6 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import replace_partitions
 from tessera.streaming.current_values import record_stream
 
 RECORDS = "indicator_code string, day date, record_id bigint, usable boolean, month int, batch string"
@@ -37,12 +38,6 @@ def landing_counts(landed: DataFrame) -> DataFrame:
         F.count_if(F.col("usable") & F.col("record_id").isNotNull()).alias("with_value"))
 
 
-def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write ``rows``; of the partitions that the table has, only those among them are replaced."""
-    (rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*columns).parquet(path))
-
-
 def run_landing_volume(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
                        pattern: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
@@ -51,10 +46,10 @@ def run_landing_volume(spark: SparkSession, folder: str, table_root: str, checkp
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         name = f"{posixpath.basename(checkpoint)}-{batch_id}"
-        _replace_partitions(landed_records(batch).withColumn("batch", F.lit(name)), ids, "month", "batch")
+        replace_partitions(landed_records(batch).withColumn("batch", F.lit(name)), ids, "month", "batch")
         known = batch.sparkSession.read.schema(RECORDS).parquet(ids)
         months = [row[0] for row in known.where(F.col("batch") == name).select("month").distinct().collect()]
-        _replace_partitions(landing_counts(known.where(F.col("month").isin(months))), counts, "month")
+        replace_partitions(landing_counts(known.where(F.col("month").isin(months))), counts, "month")
 
     stream = record_stream(spark, folder, pattern, files_per_trigger)
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

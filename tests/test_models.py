@@ -8,8 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import evaluation, models
+from tessera.operators import evaluation, models, quality
 from tessera.plans import queries
+from tessera.session import output_path
 from tessera.spec import PanelSpec
 
 SPEC = PanelSpec(measures=("a", "b", "late"))
@@ -62,3 +63,21 @@ def test_persisted_model_scores_as_before(spark, panel, scratch_dir):
     assert order == COLUMNS
     score = lambda model: [r[0] for r in model.transform(panel).orderBy(*SPEC.keys).select("prediction").collect()]
     assert score(loaded) == score(fitted)
+
+
+def test_retraining_needs_no_landed_sources(spark, panel, scratch_dir):
+    """A forest learns the jump late in the training years; the stored features alone explain and forecast it."""
+    root = posixpath.join(scratch_dir, "no-landed-tables")
+    queries._write_and_read(spark, root, queries.MODEL_FEATURES, panel)
+    importance = queries.retrain_quarterly(spark, root).collect()
+    assert {row.feature for row in importance} == set(COLUMNS) and len({row.model for row in importance}) == 1
+    written = spark.read.parquet(output_path(spark, posixpath.join(queries._root_key(root), "retrain/metrics"))).collect()
+    best = max(written, key=lambda row: (row.r2, row.model == "boosted"))
+    assert [row.model for row in written if row.chosen] == [best.model] == [importance[0].model]
+
+
+def test_model_gate(spark):
+    """Made-up metrics above, at and below the floor, and missing ones."""
+    metrics = spark.createDataFrame([("a", 0.9), ("b", 0.7), ("c", 0.69), ("d", None)], "model string, r2 double")
+    found = quality.check_model(metrics).collect()
+    assert [(row.violations, row.passed) for row in found] == [(0, True), (0, True), (1, False), (1, False)]

@@ -17,6 +17,7 @@ texts share is aligned once for all of them.
 from __future__ import annotations
 
 import json
+import os
 import re
 import sys
 from collections.abc import Iterator
@@ -81,6 +82,8 @@ class Aligner:
     """Aligns texts by two tokenizers."""
 
     def __init__(self, byte_tokenizer: str, piece_model: str):
+        # Spark runs a task per core already; the tokenizer's own threads would each keep memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(byte_tokenizer)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_model)
@@ -140,7 +143,8 @@ class Aligner:
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         written = np.empty(len(a) + len(b), np.int64)
         written[np.arange(len(a)) + np.concatenate([[0], until_b])[group_a]] = a + self.ids * last_a
-        counts = np.array([np.searchsorted(places, bounds, "right") for places in (ends_a, ends_b, ends[marked == 3], ends)])
+        counts = np.array([np.searchsorted(places, bounds, "right")
+                           for places in (ends_a, ends_b, ends[marked == 3], ends)])
         kind = 2 * last_b
         kind[counts[1] - 1] = 3
         written[np.arange(len(b)) + until_a[group_b]] = b + self.ids * kind
@@ -153,7 +157,8 @@ class Aligner:
     def texts(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, bytes]]:
         """n_a, n_b, n_groups, n_links, groups and the sorted links of each text."""
         cut = [self.cut(text) for text in texts]
-        distinct = sorted(dict.fromkeys(chain.from_iterable(cut)), key=lambda piece: piece == "" or piece != piece.strip())
+        distinct = sorted(dict.fromkeys(chain.from_iterable(cut)),
+                          key=lambda piece: piece == "" or piece != piece.strip())
         number = {piece: i for i, piece in enumerate(distinct)}
         measures, groups, links = self.align(distinct)
         order = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64)

@@ -40,6 +40,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COUNTER_BITS, PART_BITS = 24, 16
 #: Summed counters keep their logarithm, in so many steps per doubling.
 STEPS = 7
+#: Most row numbers that are sent to every task to pick out texts (8 MB).
+SENT_ROWS = 1 << 20
+#: Others that even the rarest shingle is expected to bring.
+CHANCE = 0.01
 #: Bits of a set's parities, which tell most different sets apart before their shingles are compared.
 PARITIES = 1024
 #: Others that a node meets in a round; another round follows while this share of the nodes finds a similar one.
@@ -113,7 +117,7 @@ def choose_prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percen
     """
     order = np.lexsort((shingles, counts))
     missing = len(shingles) - -(-percent * len(shingles) // 100)
-    others = np.cumsum(np.maximum(counts[order] - usual, 0))[missing:]
+    others = np.cumsum(np.maximum(counts[order] - usual, CHANCE))[missing:]
     matches = np.arange(1, len(others) + 1)
     cost = others * (1 + len(shingles) / 2 / matches) + missing + matches
     asked = int(cost.argmin()) + 1
@@ -172,7 +176,10 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words
     close = cut_lineage(pairs.join(known.toDF("a", "known_a"), "a").join(known.toDF("b", "known_b"), "b")
                         .where(_may_be_similar("known_a", "known_b", percent)).select("a", "b"))
     wanted = nodes.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-    sets = cut_lineage(texts.join(wanted.select("row"), "row", "left_semi").select("text")
+    rows = wanted.select("row")
+    if rows.count() <= SENT_ROWS:  # otherwise both sides are shuffled, texts included
+        rows = F.broadcast(rows)
+    sets = cut_lineage(texts.join(rows, "row", "left_semi").select("text")
                        .mapInArrow(_list_sets(shingle_words), "set_id binary, shingles array<long>")
                        .join(wanted.select("set_id", "node"), "set_id").dropDuplicates(["node"]).select("node", "shingles"))
     met = (close.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
@@ -187,12 +194,21 @@ def _grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def _few_comparisons(lists: DataFrame, turn: int) -> DataFrame:
-    """Each node with up to ``PARTNERS`` others in other groups: those that lead most of its lists in this turn."""
+def _few_comparisons(lists: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """Each node with up to ``PARTNERS`` others in other groups, among them most likely a similar one.
+
+    The lists fall into as many kinds.  Each kind puts the nodes in an order of
+    its own, in which the first node of a list leads it, so a group of copies has
+    few leaders and they lead many of its lists.  A node that shares too few of
+    them is left to the comparison of all candidates.
+    """
+    kind = F.pmod("shingle", F.lit(PARTNERS))
     leaders = lists.groupBy("shingle").agg(
-        F.min_by(F.struct("node", "component"), F.xxhash64("node", "shingle", F.lit(turn))).alias("leader"))
+        F.min_by(F.struct("node", "component"), F.xxhash64("node", kind, F.lit(turn))).alias("leader"))
     together = (lists.join(leaders, "shingle").where("component <> leader.component")
-                .groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count())
+                .groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count()
+                .join(nodes.select(F.col("node").alias("a"), "asked"), "a")
+                .where(2 * PARTNERS * F.col("count") >= F.col("asked")))
     first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     return together.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PARTNERS).select("a", "b")
 
@@ -244,7 +260,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, *
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     grouped, turn, share = lists.withColumn("component", F.col("node")), 0, 1.0
     while share > WORTHWHILE:
-        pairs = cut_lineage(_few_comparisons(grouped, turn))
+        pairs = cut_lineage(_few_comparisons(grouped, nodes, turn))
         found = _similar(pairs, nodes, texts, shingle_words, percent)
         links, turn = links.union(found), turn + 1
         grouped = cut_lineage(_grouped(lists, links))

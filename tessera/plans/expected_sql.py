@@ -643,3 +643,54 @@ LEFT JOIN (
     ORDER BY -reliability + 0.08 * cost + 2.5 * coalesce(duration_hrs, 0), position) = 1) i
   ON i.destination = r.entity"""),
 })
+
+_DENSE = [*MEASURES, *(f"{m}_lag{k}" for k in (1, 2) for m in MEASURES), *(f"{m}_roc" for m in ROC), *(n for n, _, _ in INTERACT)]
+# Per pillar indicator: name, pillar, component, and what one point of the component adds to the score.
+_COMPONENTS = [
+    (c, name, f"(100.0 - {c})" if c in neg else c, f"{w}::DOUBLE / (" + " + ".join(f"({k} IS NOT NULL)::INTEGER" for k in pos + neg) + ")")
+    for name, w, pos, neg in PILLARS for c in pos + neg]
+
+ORACLES.update({
+    "training_matrix": _q(
+        "SELECT c.entity, c.year, CASE WHEN c.year <= 2019 THEN 'train' ELSE 'test' END AS split, s.target_score AS target, "
+        "c.position::INTEGER AS position, c.feature, c.value FROM ("
+        f"SELECT entity, year, list_position({_DENSE}, feature) - 1 AS position, feature, value FROM feat_wide "
+        f"UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(_DENSE)})) "
+        f"UNION ALL SELECT entity, year, {len(_DENSE) - 1} + dense_rank() OVER (ORDER BY entity), 'entity_' || entity, 1.0 FROM feat_wide "
+        f"UNION ALL SELECT entity, year, {len(_DENSE)} + (SELECT count(DISTINCT entity) FROM feat_wide), 'year_since_2000', "
+        "year_since_2000 FROM feat_wide) c JOIN scores s ON s.entity = c.entity AND s.year = c.year"),
+    "observation_history": _q("""
+SELECT entity, indicator, year, (row_number() OVER k)::INTEGER AS version, value, fetched_at AS valid_from,
+       lead(fetched_at) OVER k AS valid_to
+FROM (SELECT *, lag(value) OVER (PARTITION BY entity, indicator, year ORDER BY fetched_at) AS earlier
+      FROM (SELECT * FROM paged QUALIFY record_id = max(record_id) OVER (PARTITION BY entity, indicator, year, fetched_at)))
+WHERE value IS DISTINCT FROM earlier
+WINDOW k AS (PARTITION BY entity, indicator, year ORDER BY fetched_at)"""),
+    "suspect_observations": _q("""
+SELECT entity, indicator, year, record_id, value, expected, 0.6745 * abs(gap - centre) / spread AS severity
+FROM (SELECT *, median(abs(gap - centre)) OVER (PARTITION BY indicator) AS spread
+  FROM (SELECT *, value - expected AS gap, median(value - expected) OVER (PARTITION BY indicator) AS centre
+    FROM (SELECT *, v0 + (v1 - v0) / (y1 - y0) * (year - y0) AS expected
+      FROM (SELECT *, lag(year) OVER s AS y0, lag(value) OVER s AS v0, lead(year) OVER s AS y1, lead(value) OVER s AS v1
+        FROM (SELECT * FROM paged QUALIFY row_number() OVER (
+                PARTITION BY entity, indicator, year ORDER BY fetched_at DESC, record_id DESC) = 1)
+        WINDOW s AS (PARTITION BY entity, indicator ORDER BY year))
+      WHERE y0 IS NOT NULL AND y1 IS NOT NULL)))
+WHERE spread > 0 AND 0.6745 * abs(gap - centre) / spread > 3.5"""),
+    "explain_score_change": _q("SELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT n.entity, n.year, '{c}' AS indicator, '{pillar}' AS pillar, {share} * ({value} - lag({value}) OVER "
+        f"(PARTITION BY n.entity ORDER BY n.year)) AS contribution, (SELECT r.{c} IS NOT NULL FROM panel_raw r "
+        "WHERE r.entity = n.entity AND r.year = n.year) AS observed FROM norm n"
+        for c, pillar, value, share in _COMPONENTS) + ") WHERE contribution IS NOT NULL"),
+    "improvement_levers": _q(
+        "SELECT entity, indicator, new_score, (SELECT 1 + count(*) FROM latest o WHERE round(o.target_score, 6) > "
+        "round(l.target_score, 6)) AS rank, (SELECT 1 + count(*) FROM latest o WHERE round(o.target_score, 6) > "
+        "round(l.new_score, 6)) AS new_rank FROM (SELECT c.entity, indicator, s.target_score, s.target_score + share * "
+        "(median - value) AS new_score FROM (" + " UNION ALL ".join(
+            f"SELECT entity, year, '{c}' AS indicator, {value} AS value, {share} AS share, median({value}) OVER () AS median "
+            "FROM norm WHERE year = (SELECT max(year) FROM norm)" for c, _, value, share in _COMPONENTS)
+        + ") c JOIN latest s ON s.entity = c.entity WHERE value < median - 0.000001) l"),
+    "refresh_incremental": _q(
+        "SELECT s.entity, s.year, s.target_score, count(p.record_id) AS new_records FROM scores s LEFT JOIN paged p "
+        "ON p.entity = s.entity AND p.year = s.year AND p.fetched_at >= TIMESTAMP '2025-01-01' GROUP BY ALL"),
+})

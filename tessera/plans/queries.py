@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import is_nation_code
 from tessera.operators import attribution, evaluation, forecast, index, panel, profiles
 from tessera.operators import impute, models, quality, ranking, revisions, routes, sketches, tree_shap
-from tessera.operators import journeys, pages, releases, sensitivity
+from tessera.operators import contributions, history, increments, journeys, matrix, pages, releases, sensitivity
 from tessera.operators import features as feat
-from tessera.operators.fill import fill_within_entity
+from tessera.operators.fill import fill_and_clip, fill_within_entity
 from tessera.plans import pipelines
 from tessera.plans.stages import PanelStages
 from tessera.session import cut_lineage, output_path
@@ -113,6 +113,19 @@ def latest_revision_upsert(spark, root):
     return out.select("entity", "indicator", "year", "value", "fetched_at", "record_id")
 
 
+def observation_history(spark, root):
+    """Every value an indicator ever had, with the time span in which it was current; written."""
+    st = _stages(spark, root)
+    return _write_and_read(spark, root, "observations/history", history.observation_history(st.paged.kept, st.spec))
+
+
+def suspect_observations(spark, root):
+    """Current values that break with their own series, for review."""
+    st = _stages(spark, root)
+    names = sorted({row[0] for row in ingest.catalog_columns(st.catalog, "paged").select("indicator").collect()})
+    return history.suspect_observations(cut_lineage(latest_revision_upsert(spark, root)), names, st.spec)
+
+
 def _stream_paths(spark, root, name, progress):
     """Table, stream progress and quarantine folders of one streaming job.
 
@@ -241,6 +254,14 @@ def one_hot_entity(spark, root):
     return feat.one_hot_entity(st.panel_filled.select("entity", "year"), st.spec)
 
 
+def training_matrix(spark, root):
+    """The complete model matrix with its entity columns; written with the ordered list of columns."""
+    st = _stages(spark, root)
+    rows = _write_and_read(spark, root, "matrix/rows", matrix.training_matrix(st.features, st.scores, st.spec))
+    _write_and_read(spark, root, "matrix/columns", matrix.matrix_columns(rows, st.spec))
+    return matrix.matrix_cells(rows, st.spec)
+
+
 def score_index(spark, root):
     """Scores for every panel row; writes the score table and the scored feature table."""
     st = _stages(spark, root)
@@ -325,6 +346,53 @@ def compare_releases(spark, root, released=EARLIER_RELEASE):
     return releases.compare_releases(paged.unionByName(others), st.entities, st.spec, st.index_spec)
 
 
+def refresh_incremental(spark, root, released=EARLIER_RELEASE):
+    """Panel and scores of an earlier release, brought up to date from the records landed since.
+
+    The second run takes the stored sums of the first and reads only newer records.
+    It never changes what it starts from, so it can be stopped and repeated.
+    """
+    new = F.col("fetched_at") >= F.lit(released).cast("timestamp_ntz")
+    _release_from(spark, root, "refresh/release", ~new)
+    taken = _release_from(spark, root, "refresh/update", new, since="refresh/release")
+    counts = taken.groupBy("entity", "year").agg(F.sum("n").alias("new_records"))
+    scores = spark.read.parquet(output_path(spark, posixpath.join(_root_key(root), "refresh/update/scores")))
+    return scores.join(counts, ["entity", "year"], "left").select(
+        "entity", "year", "target_score", F.coalesce("new_records", F.lit(0)).alias("new_records"))
+
+
+def _release_from(spark, root, name, landed, since=None):
+    """Write sums, panel and scores of the records that ``landed`` selects, on top of the sums of ``since``.
+
+    Returns the sums of the selected records alone.
+    """
+    st = _stages(spark, root)
+    valid = ingest.validate_indicator_records(st.table("indicator_records").where(landed), st.entities, st.catalog)
+    _write_and_read(spark, root, f"{name}/quarantine", valid.rejected)
+    taken = _write_and_read(spark, root, f"{name}/sums", increments.value_sums(valid.kept, st.spec))
+    known = taken
+    if since:
+        known = taken.unionByName(spark.read.parquet(output_path(spark, posixpath.join(_root_key(root), since, "sums"))))
+    others = panel.union_observations([st.odata.kept, panel.to_long(st.vintage, st.spec, VINTAGE_MEASURES),
+                                       panel.to_long(st.snapshot, st.spec, SNAPSHOT_MEASURES)], st.spec)
+    rows = increments.panel_from_sums(known, increments.value_sums(others, st.spec), st.spec)
+    rows = _write_and_read(spark, root, f"{name}/panel", fill_and_clip(rows, st.spec))
+    _write_and_read(spark, root, f"{name}/scores", index.score_index(rows, st.spec, st.index_spec))
+    return taken
+
+
+def explain_score_change(spark, root):
+    """Which indicators caused every entity's score change from year to year?"""
+    st = _stages(spark, root)
+    return contributions.explain_score_change(st.panel_filled, st.panel_raw, st.spec, st.index_spec)
+
+
+def improvement_levers(spark, root):
+    """How far would an entity climb if a weak indicator reached the median?"""
+    st = _stages(spark, root)
+    return contributions.improvement_levers(st.panel_filled, st.scores, st.spec, st.index_spec)
+
+
 def weight_sensitivity(spark, root):
     """How far does each entity's latest rank depend on the pillar weights?"""
     st = _stages(spark, root)

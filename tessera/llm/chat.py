@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 #: First character of a control string of this or another common template, with the rest behind it.
-CONTROL = r"(<(?=\|[a-z_]+\|>|/?s>|</?SYS>>|/SYS>>)|\[(?=/?INST\]))"
+CONTROL = r"(<(?=\|[a-z0-9_]+\|>|/?s>|(?:start|end)_of_turn>|</?SYS>>|/SYS>>)|\[(?=/?INST\]))"
 
 
 def escaped(text: Column) -> Column:
@@ -76,16 +76,17 @@ def format_conversations(events: DataFrame, *, conv_id: str = "conv_id", seq: st
     The segments joined are the formatted text; those with ``loss`` hold the
     assistant's words, the only ones a model should learn to write.  An example
     is one row, so a conversation has to fit in a row.  A null role is empty;
-    line breaks in roles become spaces; events with a null conv_id are one
+    line breaks in roles follow a backslash; events with a null conv_id are one
     conversation; repeated rows are repeated events; no events, no rows.
     """
     named = events.select(
         F.col(conv_id).alias("conv_id"), F.col(seq).alias("seq"), F.col(role).alias("role"),
         F.col(text).alias("text"), (F.col(kind) if kind else F.lit(None).cast("string")).alias("kind"),
         (F.col(target) if target else F.lit(None)).cast(events.schema[seq].dataType).alias("target"))
-    name = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
+    name = F.coalesce("role", F.lit(""))
+    written = F.replace(escaped(name), F.lit("\n"), F.lit("\\\n"))
     segment = lambda value, loss: F.struct(value.alias("text"), loss.alias("loss"))
-    turn = F.array(segment(F.concat(F.lit(TURN_START), escaped(name), F.lit("\n")), F.lit(False)),
+    turn = F.array(segment(F.concat(F.lit(TURN_START), written, F.lit("\n")), F.lit(False)),
                    segment(escaped(F.col("text")), name == "assistant"),
                    segment(F.lit(TURN_END), F.lit(False)))
     return (final_messages(named).groupBy("conv_id")

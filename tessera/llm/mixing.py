@@ -117,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     table gives an empty mix.  The same rows and seed give the same mix.
     """
     order = F.xxhash64(F.lit(seed), F.col(f"doc.{doc_id}"), F.col(f"doc.{text}"))
-    sized = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc")).select(
+    sized = docs.select(F.struct(*(docs[f"`{c}`"].alias(c) for c in docs.columns)).alias("doc")).select(
         "doc", F.col(f"doc.{source}").alias("source"), word_count(F.col(f"doc.{text}")).alias("size"),
         order.alias("order"))
     # one pass for all statistics: at most FINEST_SHARDS sums per source

@@ -15,8 +15,10 @@ the format is permuted again until it is inside (cycle walking).
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -240,20 +242,38 @@ def _national_phone(value: str, turn: Callable[[int, int, str], int]) -> str | N
     return _into(value, lead + _other_phone(body, code, turn))
 
 
-def _symbols(value: str, turn: Callable[[int, int, str], int], tweak: str) -> str:
-    """Letters become letters of their case and digits digits; together they are one number."""
-    alphabets = [string.digits if c.isdigit() else string.ascii_lowercase if c.islower() else string.ascii_uppercase
-                 for c in value if c.isalnum()]
-    number, size = 0, 1
-    for c, alphabet in zip((c for c in value if c.isalnum()), alphabets):
+@lru_cache(maxsize=4096)
+def _alphabet(c: str) -> tuple[str, str]:
+    """A name for the class of a letter or digit, and the characters that may stand for it.
+
+    Beyond ASCII these are the characters of the same category among the 256 around it.
+    """
+    for name, alphabet in (("0", string.digits), ("a", string.ascii_lowercase), ("A", string.ascii_uppercase)):
+        if c in alphabet:
+            return name, alphabet
+    page, category = ord(c) >> 8, unicodedata.category(c)
+    near = (chr(code) for code in range(max(128, page << 8), page + 1 << 8))
+    return f"<{page} {category}>", "".join(n for n in near if n.isalnum() and unicodedata.category(n) == category)
+
+
+def _turned(symbols: str, alphabets: list[str], turn: Callable[[int, int, str], int], tweak: str) -> str:
+    """The pseudonym of symbols that each have an alphabet; together they are one number."""
+    number, size, found = 0, 1, []
+    for c, alphabet in zip(symbols, alphabets):
         number, size = number * len(alphabet) + alphabet.index(c), size * len(alphabet)
-    # the tweak names the classes, so that values of one format are permuted among themselves
-    classes = re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", value)))
-    number, found = turn(number, size, f"{tweak} {classes}"), []
+    number = turn(number, size, tweak)
     for alphabet in reversed(alphabets):
         number, at = divmod(number, len(alphabet))
         found.append(alphabet[at])
-    return _into(value, "".join(reversed(found)))
+    return "".join(reversed(found))
+
+
+def _symbols(value: str, turn: Callable[[int, int, str], int], tweak: str) -> str:
+    """Letters become letters of their case and script, and digits digits."""
+    classes = [_alphabet(c) if c.isalnum() else (c, "") for c in value]
+    # the tweak names the classes, so that values of one format are permuted among themselves
+    return _into(value, _turned("".join(filter(str.isalnum, value)), [alphabet for _, alphabet in classes if alphabet],
+                                turn, f"{tweak} {''.join(name for name, _ in classes)}"))
 
 
 def _mail(value: str, turn: Callable[[int, int, str], int]) -> str | None:
@@ -268,20 +288,99 @@ def _access_key(value: str, turn: Callable[[int, int, str], int]) -> str | None:
 
 
 def _secret(value: str, turn: Callable[[int, int, str], int]) -> str | None:
-    """Passwords and tokens written after their name; hexadecimal ones stay hexadecimal."""
-    name, secret = re.fullmatch(r"(.*?)([A-Za-z0-9]+)", value, re.DOTALL).groups()
+    """Passwords and tokens written after their name; signs stay, hexadecimal ones stay hexadecimal."""
+    name = re.match(SECRET_NAME, value)[0]
+    secret = value[len(name):]
     if re.fullmatch("[0-9a-f]+", secret):
         return name + f"{turn(int(secret, 16), 16 ** len(secret), 'secret'):0{len(secret)}x}"
     return name + _symbols(secret, turn, "secret")
 
 
+def _social_security(value: str, turn: Callable[[int, int, str], int]) -> str | None:
+    """Social security numbers with an area, group and serial number that can be issued."""
+    def issued(number: int) -> bool:
+        area, group, serial = number // 10**6, number // 10**4 % 100, number % 10**4
+        return 0 < area < 900 and area != 666 and group > 0 and serial > 0
+
+    if not issued(number := int(_digits(value))):
+        return None
+    while not issued(number := turn(number, 10**9, "social security")):
+        pass
+    return _into(value, f"{number:09d}")
+
+
+#: Lengths of international bank account numbers by country, as registered.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC"}.items() for country in countries.split()}
+
+
+def _iban_alone(value: str) -> str:
+    """An account number without what follows it; only its first letters if it is none."""
+    length = IBAN_LENGTHS.get(value[:2], 0)
+    ends = [group.end() for group in re.finditer(r"\w+", value) if len(value[:group.end()].replace(" ", "")) == length]
+    return value[:ends[0]] if ends and _iban(value[:ends[0]], lambda number, *_: number) else value[:2]
+
+
+def _iban(value: str, turn: Callable[[int, int, str], int]) -> str | None:
+    """International bank account numbers keep their country and pass the checksum."""
+    country, check, account = value[:2], value[2:4], value[4:].replace(" ", "")
+
+    def checksum(account: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
+
+    if not account or check != checksum(account):
+        return None
+    found = _symbols(account, turn, "iban " + country)
+    return _into(value, country + checksum(found) + found)
+
+
+def _long_address(value: str, turn: Callable[[int, int, str], int]) -> str | None:
+    """IPv6 addresses; digits and letters keep their places and leading zeros stay, so the way of writing does too."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    alphabets = []
+    for group in value.split(":"):
+        zeros = len(group) - len(group.lstrip("0"))
+        for place, c in enumerate(group):
+            digits = "0" if place < zeros else "123456789" if place == zeros else string.digits
+            alphabets.append(digits if c.isdigit() else "abcdef" if c.islower() else "ABCDEF")
+    written = " ".join(f"{alphabet[0]}{len(alphabet)}" for alphabet in alphabets)
+    return _into(value, _turned(value.replace(":", ""), alphabets, turn, f"ipv6 {written}"))
+
+
+def _loose_date(value: str, turn: Callable[[int, int, str], int]) -> str | None:
+    """Dates with the year first and a month or day of one digit; widths stay."""
+    year, month, number = re.split("[/-]", value)
+    try:
+        day = date(int(year), int(month), int(number))
+    except ValueError:
+        return None
+    found = _other_day(day, turn, f"date {len(month)} {len(number)} last",
+                       lambda day: day.month < 10 ** len(month) and day.day < 10 ** len(number))
+    return found and f"{found.year}{value[4]}{found.month:0{len(month)}d}{value[4]}{found.day:0{len(number)}d}"
+
+
+#: What stands before a password or token, and the characters that end one.
+SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?"
+SECRET_END = r"\s\"'<>,;"
 MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" if name[3:] else name for name in MONTHS)
 #: Kind, pattern, and the function that gives a value's pseudonym, or None for a look-alike.
 #: Cards are looked for afterwards, in the text between these values.
 KINDS = (
-    ("mail", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
+    ("mail", r"(?u:[^\W_][\w\u0300-\u036f.%+-]*)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
     ("access_key", r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])", _access_key),
-    ("secret", r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9]{12,}", _secret),
+    # long ones, or those of eight characters and more with letters and digits; not mail addresses
+    ("secret", rf"{SECRET_NAME}(?![^\s@]+@[\w-]+\.)(?:(?=[^{SECRET_END}]*[A-Za-z])(?=[^{SECRET_END}]*\d)[^{SECRET_END}]{{8,}}"
+               rf"(?<=[A-Za-z0-9])(?![A-Za-z0-9])|[A-Za-z0-9]{{12,}})", _secret),
+    ("iban", r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _iban),
+    ("social_security", r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])", _social_security),
+    ("long_address", r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])", _long_address),
+    ("dotted_card", r"(?<![\w.])\d{4}\.\d{4}\.\d{4}\.\d{1,4}(?!\w|\.\d)", _card),
     ("phone", r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}(?!\w)", _phone),
     ("national_phone", r"(?<![\w.+-])(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}"
                        # groups of four digits may belong to a card
@@ -289,6 +388,7 @@ KINDS = (
      _national_phone),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
     ("date", r"(?<![\w/-])(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d(?:(?=[Tt]\d\d)|(?![\w/-]))", _date),
+    ("loose_date", r"(?<![\w/-])(?:19|20)\d\d(?:-\d\d?-|/\d\d?/)\d\d?(?![\w/-])", _loose_date),
     ("short_date", r"(?<![\w/.-])\d\d?(?:/\d\d?/|\.\d\d?\.|-\d\d?-)(?:19|20)\d\d(?![\w/-]|\.\d)",
      _short_date),
     ("named_date", rf"(?<![\w-])(?i:(?:{MONTH}) \d\d?,? |\d\d?[ -](?:{MONTH})[ -])(?:19|20)\d\d(?![\w-])",
@@ -296,9 +396,12 @@ KINDS = (
 )
 ANY_KIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS), re.ASCII)
 #: Every value has one of these: text between them is skipped quickly.
-HINT = re.compile(r"@|AKIA|[=:] ?[\"']?[A-Za-z0-9]{12}|\d[ ().-]{0,3}\d[ ().-]{0,3}\d|\d\.\d", re.ASCII)
+HINT = re.compile(r"@|AKIA|(?:[Pp]ass|PASS|(?i:secret|token|key) ?[=:])|::|:[0-9A-Fa-f]{1,4}:|\d[ ().-]{0,3}\d[ ().-]{0,3}\d|\d\.\d", re.ASCII)
 #: Kinds that are counted with another one.
-COUNTED_AS = {"national_phone": "phone", "short_date": "date", "named_date": "date"}
+COUNTED_AS = {"national_phone": "phone", "short_date": "date", "named_date": "date", "loose_date": "date",
+              "long_address": "address", "dotted_card": "card"}
+#: Kinds whose pattern may take in what follows a value, and the function that leaves it out.
+ALONE = {"phone": _phone_alone, "iban": _iban_alone}
 PSEUDONYM = {kind: function for kind, _, function in KINDS}
 
 
@@ -333,8 +436,7 @@ class Pseudonymiser:
         parts, done, at = [], 0, 0
         while match := ANY_KIND.search(text, at):
             kind, value = match.lastgroup, match[0]
-            if kind == "phone":
-                value = _phone_alone(value)
+            value = ALONE[kind](value) if kind in ALONE else value
             at = match.start() + len(value)
             if (found := PSEUDONYM[kind](value, self._turn)) is not None:
                 kind = COUNTED_AS.get(kind, kind)
@@ -353,8 +455,9 @@ def pseudonymise(docs: DataFrame, key: bytes, back: bool = False, *,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, text with pseudonyms, n_replaced and the counts per kind.
 
-    Nothing is shuffled.  A null text stays null and has no values; repeated
-    rows get the same text each.  ``back`` restores the original values.
+    Nothing is shuffled.  A null text stays null and has no values, an empty one
+    stays empty, and long ones are searched to their end; repeated rows get the
+    same text each.  ``back`` restores the original values.
     """
     Pseudonymiser(key, back)  # a wrong key fails here, not in a task
     kinds = [*(kind for kind in PSEUDONYM if kind not in COUNTED_AS), "card"]

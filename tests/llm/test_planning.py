@@ -146,3 +146,9 @@ def test_cascade_is_exact_over_its_universe(spark, monkeypatch):
     levels = cascade.build_cascade(keys.where("listed"), keys.where("not listed"))
     assert len(levels) > 2
     assert keys.where(cascade.in_cascade(levels, F.col("key")) != F.col("listed")).count() == 0
+
+
+def test_mixing_keeps_columns_with_dots_in_their_names(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x", 7)], "doc_id long, text string, source string, `n.chars` int")
+    found = mixed_documents(docs)
+    assert found.columns == docs.columns and {row["n.chars"] for row in found.collect()} == {7}

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.stats import exact_medians
+from tessera.functions.stats import exact_group_medians
+from tessera.session import cut_lineage
 from tessera.spec import PanelSpec
 
 
@@ -44,22 +45,20 @@ def suspect_observations(current: DataFrame, indicators: list[str], spec: PanelS
     near = {f"_{side}_{what}": step(column).over(series) for side, step in (("before", F.lag), ("after", F.lead))
             for what, column in (("period", spec.period), ("value", "value"))}
     slope = (F.col("_after_value") - F.col("_before_value")) / (F.col("_after_period") - F.col("_before_period"))
-    judged = (current.withColumns(near).where("_before_period is not null and _after_period is not null")
-              .withColumn("expected", F.col("_before_value") + slope * (F.col(spec.period) - F.col("_before_period")))
-              .withColumn("_gap", F.col("value") - F.col("expected")))
+    judged = cut_lineage(
+        current.where(F.col("indicator").isin(indicators)).withColumns(near)
+        .where("_before_period is not null and _after_period is not null")
+        .withColumn("expected", F.col("_before_value") + slope * (F.col(spec.period) - F.col("_before_period")))
+        .select(spec.entity, "indicator", spec.period, "record_id", "value", "expected"))
 
-    def medians(value) -> dict:
-        wide = judged.select(*[F.when(F.col("indicator") == name, value).alias(name) for name in indicators])
-        return {name: m for name, m in exact_medians(wide, indicators).items() if m is not None}
+    def per_indicator(value):
+        """The median of a column expression among the values of each row's indicator."""
+        medians = exact_group_medians(judged.select("indicator", value.alias("value")), "indicator", "value")
+        if not medians:
+            return F.lit(None).cast("double")
+        return F.create_map(*[F.lit(x) for pair in medians.items() for x in pair])[F.col("indicator")]
 
-    def per_indicator(numbers: dict):
-        return F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("indicator")]
-
-    centres = medians(F.col("_gap"))
-    if not centres:
-        return judged.select(spec.entity, "indicator", spec.period, "record_id", "value", "expected",
-                             F.col("_gap").alias("severity")).limit(0)
-    distance = F.abs(F.col("_gap") - per_indicator(centres))
-    severity = F.try_divide(F.lit(0.6745) * distance, per_indicator(medians(distance)))
-    return (judged.withColumn("severity", severity).where(F.col("severity") > limit)
-            .select(spec.entity, "indicator", spec.period, "record_id", "value", "expected", "severity"))
+    gap = F.col("value") - F.col("expected")
+    distance = F.abs(gap - per_indicator(gap))
+    severity = F.try_divide(F.lit(0.6745) * distance, per_indicator(distance))
+    return judged.withColumn("severity", severity).where(F.col("severity") > limit)

@@ -41,3 +41,12 @@ def test_exact_medians_by_narrowing(spark, monkeypatch):
     assert stats.exact_medians(df, list(columns)) == expected
     monkeypatch.setattr(stats, "HISTOGRAM_BUCKETS", 8)
     assert stats.exact_medians(df, ["odd", "even"]) == {name: expected[name] for name in ("odd", "even")}
+
+
+def test_group_medians_read_each_value_once_per_pass(spark):
+    """Groups of any kind of value; the passes count no value for the groups it isn't in."""
+    rnd = random.Random(5)
+    groups = {"small": [rnd.random() / 1e6 for _ in range(900)], "large": [rnd.gauss(0, 1e6) for _ in range(901)], "one": [3.0]}
+    rows = [(name, value) for name, values in groups.items() for value in values] + [("none", None), ("one", float("nan"))]
+    df = spark.createDataFrame(rows, "name string, x double").repartition(5)
+    assert stats.exact_group_medians(df, "name", "x") == {name: statistics.median(values) for name, values in groups.items()}

@@ -2,7 +2,7 @@
 
 The observations are read and grouped once.  Each group holds the means of all
 values and those of the values landed before the earlier release, so both panels
-come from one shuffle.  Everything behind the panels (filled gaps, scales, scores,
+come from one aggregate.  Everything behind the panels (filled gaps, scales, scores,
 ranks) is computed for each release alone.
 """
 
@@ -24,12 +24,12 @@ def release_panels(observations: DataFrame, spec: PanelSpec, start: int = FIRST_
     row's source decides which entities the panel has) and ``earlier`` (whether
     the earlier release knew it).
     """
-    value = {m: F.when(F.col("indicator") == m, F.col("value")) for m in spec.measures}
     known = F.col("earlier")
-    wide = cut_lineage(observations.groupBy(*spec.keys).agg(
-        F.bool_or("anchor").alias("now_anchor"), F.bool_or(F.col("anchor") & known).alias("then_anchor"),
-        *[F.avg(value[m]).alias(f"now_{m}") for m in spec.measures],
-        *[F.avg(F.when(known, value[m])).alias(f"then_{m}") for m in spec.measures]))
+    means = observations.groupBy(*spec.keys, "indicator").agg(
+        F.avg("value").alias("now"), F.avg(F.when(known, F.col("value"))).alias("then"),
+        F.bool_or("anchor").alias("now_anchor"), F.bool_or(F.col("anchor") & known).alias("then_anchor"))
+    anchors = [F.bool_or(c).alias(c) for c in ("now_anchor", "then_anchor")]
+    wide = cut_lineage(panel.spread_indicators(means, spec, {"now": "now_", "then": "then_"}, spec.measures, anchors))
 
     def built(release: str) -> DataFrame:
         rows = wide.select(*spec.keys, *[F.col(f"{release}_{m}").alias(m) for m in spec.measures])

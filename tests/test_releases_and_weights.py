@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+from tessera.operators import panel
 from tessera.operators.sensitivity import weight_sensitivity
 from tessera.plans import queries
 from tessera.sources.unresolved import unresolved_entities
@@ -35,6 +36,17 @@ def test_weight_settings_equal_brute_force(spark):
     assert found["best"][1] == 1 and found["twin"] == found["E0"]
 
 
+def test_rows_are_widened_after_they_are_dealt_out(spark):
+    """Else every task holds a wide row for nearly each row that it reads."""
+    rows = spark.createDataFrame([("A", 2000, "hdi_score", 1.0), ("A", 2000, "hdi_score", 3.0)],
+                                 "entity string, year int, indicator string, value double")
+    wide = panel.widen(rows, PanelSpec())
+    assert wide.first().hdi_score == 2.0
+    plan = wide._jdf.queryExecution().sparkPlan().toString().splitlines()
+    dealt = next(i for i, line in enumerate(plan) if "Exchange" in line)
+    assert not any("epi_score" in line for line in plan[dealt:])
+
+
 def test_suggestions_need_a_single_candidate(spark):
     def table(name, columns, rows):
         schema = SCHEMAS[name]

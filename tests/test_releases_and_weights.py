@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from tessera.operators import panel
+from tessera.operators import panel, sensitivity
 from tessera.operators.sensitivity import weight_sensitivity
 from tessera.plans import queries
 from tessera.sources.unresolved import unresolved_entities
@@ -36,6 +36,16 @@ def test_weight_settings_equal_brute_force(spark):
     assert found["best"][1] == 1 and found["twin"] == found["E0"]
 
 
+def test_ranks_do_not_depend_on_how_entities_are_dealt_out(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(f"E{i}", rng.random() * 100, float(rng.randint(0, 3))) for i in range(50)]
+    scores = spark.createDataFrame(rows, "entity string, a double, b double")
+    whole = sorted(map(tuple, weight_sensitivity(scores, PanelSpec(), ["a", "b"]).collect()))
+    monkeypatch.setattr(sensitivity, "CHUNK", 7)
+    dealt = sorted(map(tuple, weight_sensitivity(scores, PanelSpec(), ["a", "b"]).collect()))
+    assert whole == dealt and len(whole) == 50
+
+
 def test_rows_are_widened_after_they_are_dealt_out(spark):
     """Else every task holds a wide row for nearly each row that it reads."""
     rows = spark.createDataFrame([("A", 2000, "hdi_score", 1.0), ("A", 2000, "hdi_score", 3.0)],

@@ -68,3 +68,13 @@ def test_all_null_column_is_reported(spark):
                                "entity string, year int, a double, b double")
     with pytest.raises(impute.ImputationError, match="b"):
         impute.impute_panel(df, PanelSpec(measures=("a", "b")))
+
+
+def test_imputing_stores_no_copies_of_the_panel(spark):
+    rows = [(f"E{i}", 2000, float(i), None if i % 3 == 0 else 2.0 * i + i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "entity string, year int, a double, b double")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = {str(f.getPath()) for f in files.listStatus(folder)}
+    assert impute.impute_iterative(df, ["a", "b"]).where("b is null").isEmpty()
+    assert {str(f.getPath()) for f in files.listStatus(folder)} <= before

@@ -37,6 +37,16 @@ def folds(panel):
     return evaluation.expanding_folds(evaluation.temporal_split(panel.select(*SPEC.keys), SPEC), SPEC)
 
 
+def test_fits_read_stored_rows_in_a_partition_a_core(spark, panel):
+    class Partitions:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    assert models.fit(Partitions(), panel.repartition(40)) == spark.sparkContext.defaultParallelism
+    joined = models.model_table(panel.drop(models.LABEL), panel, SPEC, COLUMNS)
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_boosted_trees_learn_from_the_last_training_years(table, folds):
     model = queries._fit_boosted(table, folds, SPEC)
     _, test = models.split_rows(table, SPEC)

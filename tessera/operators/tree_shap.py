@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import posixpath
 import sys
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -101,20 +102,40 @@ def leaf_paths(tree) -> list[tuple]:
     return leaves
 
 
+def _path_shap(inside: np.ndarray, share: np.ndarray, quadrature) -> np.ndarray:
+    """Shapley values of a leaf of value 1: ``inside`` says which of its intervals hold (intervals by cases)."""
+    nodes, node_weights = quadrature(len(share) // 2 + 1)
+    inside, share = inside.astype(np.float64), share[:, None]
+    total = np.zeros_like(inside)
+    for t, node_weight in zip((nodes + 1) / 2, node_weights / 2):
+        factors = share * (1 - t) + inside * t
+        total += node_weight * factors.prod(axis=0) / factors
+    return (inside - share) * total
+
+
 def ensemble_shap(x: np.ndarray, trees, weights) -> np.ndarray:
-    """Path-dependent Shapley values of the weighted trees, in the shape of ``x`` (rows by features)."""
-    phi = np.zeros((x.shape[1], len(x)))
+    """Path-dependent Shapley values of the weighted trees, in the shape of ``x`` (rows by features).
+
+    Rows only differ in which intervals of a leaf hold, so each combination is
+    computed once and looked up, unless there are fewer rows than combinations.
+    """
+    quadrature = cache(np.polynomial.legendre.leggauss)
+    columns = np.ascontiguousarray(x.T)
+    phi = np.zeros(columns.shape)
     for tree, weight in zip(trees, weights):
         for features, low, high, share, value in leaf_paths(tree):
-            nodes, node_weights = np.polynomial.legendre.leggauss(len(features) // 2 + 1)
-            known = x[:, features].T
-            inside = ((known > low[:, None]) & (known <= high[:, None])).astype(np.float64)
-            share = share[:, None]
-            total = np.zeros_like(inside)
-            for t, node_weight in zip((nodes + 1) / 2, node_weights / 2):
-                factors = share * (1 - t) + inside * t
-                total += node_weight * factors.prod(axis=0) / factors
-            phi[features] += weight * value * (inside - share) * total
+            inside = [(columns[f] > a) & (columns[f] <= b) for f, a, b in zip(features, low, high)]
+            if 1 << len(features) < len(x):
+                case = np.zeros(len(x), np.min_scalar_type((1 << len(features)) - 1))
+                for bit, holds in enumerate(inside):
+                    case |= np.left_shift(holds, bit, dtype=case.dtype)
+                case = case.astype(np.intp)
+                combinations = np.arange(1 << len(features)) >> np.arange(len(features))[:, None] & 1
+                values = weight * value * _path_shap(combinations, share, quadrature)
+                for feature, of_case in zip(features, values):
+                    phi[feature] += of_case.take(case)
+            else:
+                phi[features] += weight * value * _path_shap(np.array(inside), share, quadrature)
     return phi.T
 
 

@@ -52,6 +52,19 @@ def test_tree_shap_matches_brute_force():
         assert math.isclose(tree_shap.expected_value(tree) + phi.sum(), _conditional(tree, x, {0, 1, 2}))
 
 
+def test_each_combination_of_a_leaf_is_computed_once(monkeypatch):
+    # A made-up tree with two splits: 5,000 rows differ in at most four ways.
+    tree = tuple(np.array(part) for part in ([1, -1, 3, -1, -1], [2, -1, 4, -1, -1], [0, -1, 1, -1, -1],
+                                             [0.5, 0, 0.5, 0, 0], [0, 1.0, 0, 2.0, 4.0], [10.0, 4.0, 6.0, 5.0, 1.0]))
+    computed, path_shap = [], tree_shap._path_shap
+    monkeypatch.setattr(tree_shap, "_path_shap", lambda inside, *rest: computed.append(inside.shape[1])
+                        or path_shap(inside, *rest))
+    rows = np.random.default_rng(5).random((5000, 2))
+    found = tree_shap.ensemble_shap(rows, [tree], [1.0])
+    assert max(computed) == 4
+    assert np.allclose(found[:50], [_brute_force(tree, x, 2) for x in rows[:50]], atol=1e-12)
+
+
 def test_attributions_add_up_to_mllib_predictions(spark, scratch_dir):
     rng = np.random.default_rng(3)
     rows = [(f"E{i:03d}", 2000 + i % 5, *map(float, rng.normal(size=4))) for i in range(200)]

@@ -1,6 +1,13 @@
-"""Groups of documents whose sets of word shingles are nearly the same, by adaptive prefixes.
+"""Groups of documents whose sets of word shingles are nearly the same, by shared keys.
 
-All sets are sorted by one order, rare shingles first.  If two sets overlap so much
+Two sets that are similar share some of their keys.  Near copies (``PARTED`` percent
+or more) get theirs by the ranges of hashes that sets are cut into.  Each member that
+only one of two sets has spoils one part, so if there are more parts than such
+members, some parts are equal.  A key stands for all shingles of a part; texts that
+merely have a passage or usual phrases in common seldom share one.
+
+Lower percentages would leave a part hardly any shingles.  There, keys are the
+shingles of adaptive prefixes.  All sets are sorted by one order, rare shingles first.  If two sets overlap so much
 that at most ``m`` members of the larger one are missing from the other, then the
 first ``m + k`` members of both share at least ``k``.  One match (k = 1) keeps the
 prefixes short but lets many pairs through; asking for more matches takes longer
@@ -12,13 +19,14 @@ The order comes from counters that all shingles of the corpus share by their has
 Shared counters make it coarse but never wrong: any order finds all pairs.
 
 Equal sets are one node.  Rounds first compare each node with a few others that
-share a prefix shingle; they join large groups of near copies by few comparisons.
+share a key; they join large groups of near copies by few comparisons.
 Then all candidates that are still in different groups are compared.
 """
 
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -28,7 +36,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from tessera.llm.components import connected_components
 from tessera.session import cut_lineage
@@ -36,18 +44,24 @@ from tessera.session import cut_lineage
 # workers get this module's functions with the tasks and need no installed library
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: From this percentage on, sets are cut into parts; their number follows the sizes up to the next of these.
+PARTED, SIZES = 88, [1]
+while SIZES[-1] < 1 << 40:
+    SIZES.append(max(SIZES[-1] + 1, SIZES[-1] * 3 // 2))
 #: Counters that order the shingles (16 MB sent to every task), and the parts in which tasks hand them on.
 COUNTER_BITS, PART_BITS = 24, 16
 #: Summed counters keep their logarithm, in so many steps per doubling.
 STEPS = 7
-#: Most row numbers that are sent to every task to pick out texts (8 MB).
+#: Most ends of pairs that are sent to every task to pick out texts (24 MB).
 SENT_ROWS = 1 << 20
 #: Others that even the rarest shingle is expected to bring.
 CHANCE = 0.01
 #: Bits of a set's parities, which tell most different sets apart before their shingles are compared.
 PARITIES = 1024
-#: Others that a node meets in a round; another round follows while this share of the nodes finds a similar one.
-PARTNERS, WORTHWHILE = 16, 0.1
+#: Orders in which a round lets nodes lead, and others that each node is compared with.
+PARTNERS, COMPARED = 16, 2
+#: Another round follows while this share of the nodes finds a similar one.
+WORTHWHILE = 0.1
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _SHIFT = np.uint64(32)
 
@@ -66,6 +80,11 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unique(mixed ^ mixed >> _SHIFT)
 
 
+def _node(shingles: np.ndarray) -> int:
+    """The number that stands for a set and all equal ones."""
+    return xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
+
+
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
@@ -124,25 +143,60 @@ def choose_prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percen
     return asked, shingles[order[:missing + asked]]
 
 
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
+    """How many keys a set shares with any similar one at least, and its keys.
+
+    Both sets of a pair are cut as the larger one's size asks, so a set that may
+    be similar to sets of the next sizes is also cut as those are.  Parts of few
+    shingles say little and are left out as long as enough others must be equal.
+    """
+    asked, keys = [], []
+    for place in range(bisect_right(SIZES, len(shingles)), bisect_right(SIZES, len(shingles) * 100 // percent) + 1):
+        spoilt = 2 * (SIZES[place] - 1) * (100 - percent) // (100 + percent)
+        if not spoilt:  # only equal sets are similar
+            continue
+        count = spoilt + spoilt // 8 + 2
+        part = ((shingles >> _SHIFT) * np.uint64(count) >> _SHIFT).astype(np.int64)
+        members = np.bincount(part, minlength=count)
+        filled = np.flatnonzero(members)
+        sums = np.arange(count, dtype=np.uint64)
+        sums[filled] += np.add.reduceat(shingles, np.cumsum(members)[filled] - members[filled])
+        least = next(least for least in (2, 1, 0) if not least or np.sum(members < least) < count - spoilt)
+        asked.append(count - spoilt - int(np.sum(members < least)))
+        mixed = (sums[members >= least] ^ np.uint64(place)) * _FACTORS[0]
+        keys.append(mixed ^ mixed >> _SHIFT)
+    return min(asked, default=1), np.concatenate(keys) if keys else shingles[:0]
+
+
+def _prefixes(percent: int, sent) -> Callable:
+    """``choose_prefix`` by the counters of the corpus."""
+    counters, counts = sent.value, np.exp2(np.arange(256) / STEPS) - 1
+    usual = counts[int(np.median(counters))] + 1
+    return lambda shingles: choose_prefix(shingles, counts[counters[_slots(shingles)]], usual, percent)
+
+
 def _describe(shingle_words: int, percent: int, sent) -> Callable:
-    """Arrow step: each text's set as a digest, its size and parities, the matches it asks for and its prefix."""
+    """Arrow step: each text's set as a digest, its size and parities, the matches it asks for and its keys.
+
+    A task gives the keys of equal sets once.
+    """
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters, counts = sent.value, np.exp2(np.arange(256) / STEPS) - 1
-        usual = counts[int(np.median(counters))] + 1
+        keys_of = _prefixes(percent, sent) if sent else lambda shingles: part_keys(shingles, percent)
+        given = set()
         for batch in batches:
             rows = []
             for shingles in _sets(batch, shingle_words):
-                asked, prefix = (choose_prefix(shingles, counts[counters[_slots(shingles)]], usual, percent)
-                                 if len(shingles) else (0, shingles))
+                node = _node(shingles)
+                asked, keys = (0, shingles[:0]) if node in given or not len(shingles) else keys_of(shingles)
+                given.add(node)
                 odd = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) % 2 == 1
-                rows.append((xxh3_128_digest(shingles.tobytes()), len(shingles), np.packbits(odd).view(np.int64),
-                             asked, prefix.view(np.int64)))
-            digests, sizes, parities, asked, prefixes = zip(*rows) if rows else [()] * 5
+                rows.append((node, len(shingles), np.packbits(odd).view(np.int64), asked, keys.view(np.int64)))
+            nodes, sizes, parities, asked, keys = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row"], pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
+                [batch["doc_id"], batch["row"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(parities, pa.list_(pa.int64())), pa.array(asked, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "row", "set_id", "size", "parities", "asked", "prefix"])
+                 pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "row", "node", "size", "parities", "asked", "keys"])
     return step
 
 
@@ -150,10 +204,8 @@ def _list_sets(shingle_words: int) -> Callable:
     """Arrow step: each text's set."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_sets(batch, shingle_words))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([xxh3_128_digest(shingles.tobytes()) for shingles in sets], pa.binary()),
-                 pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))], ["set_id", "shingles"])
+            sets = pa.array([shingles.view(np.int64) for shingles in _sets(batch, shingle_words)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["row"], sets], ["row", "shingles"])
     return step
 
 
@@ -172,20 +224,20 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words
 
     Only texts of nodes that may be similar are read again for their sets.
     """
-    known = nodes.select("node", F.struct("size", "parities").alias("known"))
-    close = cut_lineage(pairs.join(known.toDF("a", "known_a"), "a").join(known.toDF("b", "known_b"), "b")
-                        .where(_may_be_similar("known_a", "known_b", percent)).select("a", "b"))
-    wanted = nodes.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-    rows = wanted.select("row")
-    if rows.count() <= SENT_ROWS:  # otherwise both sides are shuffled, texts included
-        rows = F.broadcast(rows)
-    sets = cut_lineage(texts.join(rows, "row", "left_semi").select("text")
-                       .mapInArrow(_list_sets(shingle_words), "set_id binary, shingles array<long>")
-                       .join(wanted.select("set_id", "node"), "set_id").dropDuplicates(["node"]).select("node", "shingles"))
-    met = (close.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-           .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
-    union = F.size("of_a") + F.size("of_b") - F.col("shared")
-    return cut_lineage(met.where(100 * F.col("shared") >= percent * union).select("a", "b"))
+    known = nodes.select("node", F.struct("row", "size", "parities").alias("known"))
+    close = cut_lineage(pairs.join(known.toDF("a", "of_a"), "a").join(known.toDF("b", "of_b"), "b")
+                        .where(_may_be_similar("of_a", "of_b", percent))
+                        .select("a", "b", F.explode(F.array("of_a.row", "of_b.row")).alias("row")))
+    rows = close.select("row").distinct()
+    if close.count() <= SENT_ROWS:  # otherwise both sides are shuffled, texts included
+        rows, close = F.broadcast(rows), F.broadcast(close)
+    sets = (texts.join(rows, "row", "left_semi").select("row", "text")
+            .mapInArrow(_list_sets(shingle_words), "row long, shingles array<long>"))
+    # repeated rows bring equal sets
+    both = sets.join(close, "row").groupBy("a", "b").agg(F.collect_set("shingles").alias("sets"))
+    one, other = F.get("sets", F.lit(0)), F.get("sets", F.lit(1))
+    shared = F.size(F.array_intersect(one, other))
+    return cut_lineage(both.where((100 + percent) * shared >= percent * (F.size(one) + F.size(other))).select("a", "b"))
 
 
 def _grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -195,22 +247,22 @@ def _grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _few_comparisons(lists: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
-    """Each node with up to ``PARTNERS`` others in other groups, among them most likely a similar one.
+    """Each node with up to ``COMPARED`` others in other groups, most likely similar ones.
 
-    The lists fall into as many kinds.  Each kind puts the nodes in an order of
+    The lists fall into ``PARTNERS`` kinds.  Each kind puts the nodes in an order of
     its own, in which the first node of a list leads it, so a group of copies has
     few leaders and they lead many of its lists.  A node that shares too few of
     them is left to the comparison of all candidates.
     """
-    kind = F.pmod("shingle", F.lit(PARTNERS))
-    leaders = lists.groupBy("shingle").agg(
+    kind = F.pmod("key", F.lit(PARTNERS))
+    leaders = lists.groupBy("key").agg(
         F.min_by(F.struct("node", "component"), F.xxhash64("node", kind, F.lit(turn))).alias("leader"))
-    together = (lists.join(leaders, "shingle").where("component <> leader.component")
+    together = (lists.join(leaders, "key").where("component <> leader.component")
                 .groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count()
                 .join(nodes.select(F.col("node").alias("a"), "asked"), "a")
                 .where(2 * PARTNERS * F.col("count") >= F.col("asked")))
     first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    return together.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PARTNERS).select("a", "b")
+    return together.withColumn("place", F.row_number().over(first)).where(F.col("place") <= COMPARED).select("a", "b")
 
 
 def _all_comparisons(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -218,13 +270,13 @@ def _all_comparisons(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFr
 
     In each list, the largest group is only paired with the others, never with itself.
     """
-    largest = (lists.groupBy("shingle", "component").count().groupBy("shingle")
+    largest = (lists.groupBy("key", "component").count().groupBy("key")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
-    mixed = cut_lineage(lists.join(largest, "shingle").withColumn("in_largest", F.col("component") == F.col("largest"))
+    mixed = cut_lineage(lists.join(largest, "key").withColumn("in_largest", F.col("component") == F.col("largest"))
                         .drop("largest").join(nodes.select("node", "size", "asked", "parities"), "node"))
     a, b = mixed.where("not in_largest").alias("a"), mixed.toDF(*mixed.columns).alias("b")
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
                    & (F.col("b.in_largest") | (F.col("a.node") < F.col("b.node")))
                    & _may_be_similar("a", "b", percent))
             .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
@@ -244,19 +296,19 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, *
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    sent = docs.sparkSession.sparkContext.broadcast(shingle_counters(texts, shingle_words))
+    sent = None
+    if percent < PARTED:
+        sent = docs.sparkSession.sparkContext.broadcast(shingle_counters(texts, shingle_words))
     schema = T.StructType([texts.schema["doc_id"], *T.StructType.fromDDL(
-        "row long, set_id binary, size long, parities array<long>, asked long, prefix array<long>")])
+        "row long, node long, size long, parities array<long>, asked long, keys array<long>")])
     described = cut_lineage(texts.mapInArrow(_describe(shingle_words, percent, sent), schema))
-    classes = cut_lineage(described.where("size > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("smallest"), F.min("row").alias("row"), F.first("size").alias("size"),
-        F.first("parities").alias("parities"), F.first("asked").alias("asked"), F.first("prefix").alias("prefix"))
-        .withColumn("node", F.monotonically_increasing_id()))
-
-    entries = classes.select("node", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    lists = cut_lineage(entries.join(shared, "shingle", "left_semi"))
-    nodes = cut_lineage(classes.drop("prefix").join(lists.select("node").distinct(), "node", "left_semi"))
+
+    listed = Window.partitionBy("key")
+    lists = cut_lineage(described.select("node", F.explode("keys").alias("key"))
+                        .withColumn("shared", F.min("node").over(listed) < F.max("node").over(listed))
+                        .where("shared").select("node", "key").dropDuplicates(["key", "node"]))
+    nodes = cut_lineage(described.where("asked > 0").drop("doc_id", "keys")
+                        .join(lists.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     grouped, turn, share = lists.withColumn("component", F.col("node")), 0, 1.0
     while share > WORTHWHILE:
@@ -267,9 +319,9 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, *
         share = found.select("a").distinct().count() / max(1, pairs.select("a").distinct().count())
     links = links.union(_similar(_all_comparisons(grouped, nodes, percent), nodes, texts, shingle_words, percent))
 
-    placed = classes.select("node", "set_id", "smallest").join(connected_components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    placed = described.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("smallest")).join(
+        connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    return (described.join(placed.join(smallest, "component").select("set_id", "component_id"), "set_id", "left")
+    return (described.join(placed.join(smallest, "component").select("node", "component_id"), "node", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))

@@ -80,5 +80,39 @@ def test_similar_sets_share_the_matches_they_ask_for():
     assert len(chosen) > 2
 
 
+def test_similar_sets_share_as_many_part_keys_as_they_ask_for():
+    """Pairs at the limit, of one size or as unlike in size as similar sets can be."""
+    rng = np.random.default_rng(3)
+    chosen = set()
+    for trial in range(600):
+        shared = np.unique(rng.integers(0, 1 << 64, rng.integers(1, 400), np.uint64))
+        spare = len(shared) // 9  # shared / (shared + spare) is at least 0.9
+        more = rng.integers(0, 1 << 64, spare, np.uint64)
+        cut = spare // 2 if trial % 2 else 0
+        sets = [np.unique(np.append(shared, part)) for part in (more[:cut], more[cut:])]
+        (one, a), (other, b) = (jj.part_keys(s, 90) for s in sets)
+        if len(sets[0]) != len(sets[1]) or not np.array_equal(*sets):
+            assert len(np.intersect1d(a, b)) >= min(one, other) >= 1
+        chosen |= {one, other}
+    assert len(chosen) > 5
+
+
+def test_usual_phrases_bring_no_candidates(spark, monkeypatch):
+    """Texts of few different words share most shingles with some others, but are not similar."""
+    rng, stored = random.Random(5), []
+
+    def count_rows(df):
+        kept = cut_lineage(df)
+        stored.append(kept.count())
+        return kept
+
+    cut_lineage = jj.cut_lineage
+    monkeypatch.setattr(jj, "cut_lineage", count_rows)
+    rows = [(i, " ".join(rng.choice("abcdefghijkl") for _ in range(200)), None, None) for i in range(200)]
+    found = jj.jaccard_groups(spark.createDataFrame(rows, SCHEMA), 3, 90).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i) for i in range(200)}
+    assert max(stored) == 200
+
+
 def test_empty_table(spark):
     assert jj.jaccard_groups(spark.createDataFrame([], SCHEMA)).count() == 0
